@@ -198,3 +198,20 @@ SELECT year, month, revenue,
          AS ytd_revenue
 FROM m
 """
+
+
+def _backfilled_sql() -> str:
+    from tallyspark.plans.preparation import BACKFILL_GAP_MONTHS_SQL
+
+    return f"""
+WITH l AS (
+  SELECT year, month, sales_amount, sales_quantity FROM ({_DISTINCT_DATED}) d
+  UNION ALL
+  SELECT year, month, revenue AS sales_amount, sales_quantity FROM ({BACKFILL_GAP_MONTHS_SQL}) b
+)
+SELECT year, month, SUM(sales_amount) AS revenue, CAST(SUM(sales_quantity) AS BIGINT) AS quantity
+FROM l GROUP BY year, month
+"""
+
+
+TREND_BY_YEAR_MONTH_BACKFILLED_SQL = _backfilled_sql()
