@@ -52,3 +52,17 @@ def export_prepared_sales_csv(
     path = path or stage_path(spark, "prepared-csv")
     files.write_csv(prepared(spark, root), path, file_format)
     return files.read_csv(spark, path, PREPARED_SCHEMA).select(*PREPARED_COLUMNS)
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+CHECK_SOURCE_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{role}' AS role, '{name}' AS table_name, count(*)::BIGINT AS row_count FROM {name}"
+    for role, name in tables.ROLES.items()
+)
+
+INGEST_SALES_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN isnan({f.name}) THEN NULL ELSE {f.name} END AS {f.name}"
+    if isinstance(f.dataType, DoubleType) else f.name
+    for f in tables.SALES_SCHEMA.fields
+) + " FROM salesdata"

@@ -213,3 +213,124 @@ def late_sales_lines(spark: SparkSession, root: str) -> DataFrame:
     return tagged.where(F.col("date_key") < F.col("extract_month")).select(
         "source_file", "row_no", "date_key", "extract_month", months.cast("int").alias("months_late")
     )
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+def _null_profile_sql() -> str:
+    """One SELECT per sales column, stacked; generated from the declared sales schema."""
+    parts = []
+    for f in tables.SALES_SCHEMA.fields:
+        c = f.name
+        nan = f"count(*) FILTER (WHERE isnan({c}))" if isinstance(f.dataType, DoubleType) else "0"
+        blank = (
+            f"count(*) FILTER (WHERE {c} IN (' ', repeat(' ', 25)))"
+            if isinstance(f.dataType, StringType) else "0"
+        )
+        parts.append(
+            f"SELECT '{c}' AS column_name, count(*)::BIGINT AS rows, "
+            f"count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS null_count, "
+            f"({nan})::BIGINT AS nan_count, ({blank})::BIGINT AS blank_count FROM salesdata"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+SALES_NULL_PROFILE_SQL = _null_profile_sql()
+
+ORPHAN_SALES_CUSTOMERS_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM salesdata WHERE cust_key IS NOT NULL)
+SELECT cust_key,
+       count(*)::BIGINT AS lines,
+       coalesce(sum(CASE WHEN NOT isnan(sales_amount) THEN sales_amount END), 0)::DOUBLE AS revenue,
+       min(date_key) AS first_date,
+       max(date_key) AS last_date
+FROM lines
+WHERE cust_key NOT IN (SELECT customer_number FROM customer_accounts)
+GROUP BY cust_key
+"""
+
+CUSTOMERS_WITHOUT_ADDRESS_SQL = """
+SELECT DISTINCT customer_number, address_number,
+       CASE WHEN address_number IS NULL THEN 'no_address_number' ELSE 'unknown_address' END AS reason
+FROM customer_accounts c
+WHERE address_number IS NULL
+   OR NOT EXISTS (SELECT 1 FROM customer_addresses a WHERE a.address_number = c.address_number)
+"""
+
+ADDRESSES_MISSING_COORDINATES_SQL = """
+WITH sites AS (
+  SELECT address_number, city || ',' || state || ',' || country AS address
+  FROM customer_addresses
+  WHERE city IS NOT NULL AND city <> ' ' AND state IS NOT NULL AND state <> ' '
+    AND country IS NOT NULL AND country <> ' '
+), latest AS (
+  SELECT address, arg_max(latitude, row_no) AS latitude, arg_max(longitude, row_no) AS longitude
+  FROM geo_points GROUP BY address
+), usable AS (
+  SELECT address FROM latest
+  WHERE latitude IS NOT NULL AND NOT isnan(latitude) AND longitude IS NOT NULL AND NOT isnan(longitude)
+)
+SELECT address, count(DISTINCT address_number)::BIGINT AS sites
+FROM sites
+WHERE address NOT IN (SELECT address FROM usable)
+GROUP BY address
+"""
+
+DUPLICATE_DIMENSION_KEYS_SQL = """
+WITH c AS (
+  SELECT customer_number AS k, sum(n) AS rows, count(*) AS distinct_rows
+  FROM (SELECT customer_number, count(*) AS n FROM customer_accounts GROUP BY ALL)
+  GROUP BY customer_number
+), a AS (
+  SELECT address_number AS k, sum(n) AS rows, count(*) AS distinct_rows
+  FROM (SELECT address_number, count(*) AS n FROM customer_addresses GROUP BY ALL)
+  GROUP BY address_number
+), g AS (
+  SELECT address AS k, sum(n) AS rows, count(*) AS distinct_rows
+  FROM (SELECT address, latitude, longitude, row_no, count(*) AS n FROM geo_points GROUP BY ALL)
+  GROUP BY address
+)
+SELECT 'customer_accounts' AS table_name, k::VARCHAR AS key_value, rows::BIGINT AS rows,
+       distinct_rows::BIGINT AS distinct_rows FROM c WHERE rows >= 2
+UNION ALL
+SELECT 'customer_addresses', k::VARCHAR, rows::BIGINT, distinct_rows::BIGINT FROM a WHERE rows >= 2
+UNION ALL
+SELECT 'geo_points', k, rows::BIGINT, distinct_rows::BIGINT FROM g WHERE rows >= 2
+"""
+
+ZERO_REVENUE_LINES_SQL = """
+WITH lines AS (
+  SELECT DISTINCT source_file, row_no,
+         CASE WHEN isnan(sales_cost_amount) THEN NULL ELSE sales_cost_amount END AS cost,
+         CASE WHEN isnan(sales_margin_amount) THEN NULL ELSE sales_margin_amount END AS margin
+  FROM salesdata WHERE sales_amount = 0 AND NOT isnan(sales_amount)
+)
+SELECT source_file, row_no, cost, margin,
+       CASE WHEN margin < 0 THEN 'negative_infinite' WHEN margin > 0 THEN 'positive_infinite'
+            ELSE 'undefined' END AS kind
+FROM lines
+"""
+
+VALIDATE_SALES_ROWS_SQL = """
+SELECT s.source_file, s.row_no,
+       CASE WHEN s.date_key IS NULL THEN 'missing_date'
+            WHEN s.sales_amount IS NULL OR isnan(s.sales_amount) THEN 'missing_amount'
+            WHEN s.cust_key IS NOT NULL AND k.customer_number IS NULL THEN 'unknown_customer'
+            ELSE 'valid' END AS status
+FROM salesdata s
+LEFT JOIN (SELECT DISTINCT customer_number FROM customer_accounts) k ON s.cust_key = k.customer_number
+"""
+
+LATE_SALES_LINES_SQL = """
+WITH lines AS (
+  SELECT DISTINCT source_file, row_no, date_key,
+         make_date(CAST(substr(regexp_extract(source_file, 'extracts/(\\d{6})', 1), 1, 4) AS INT),
+                   CAST(substr(regexp_extract(source_file, 'extracts/(\\d{6})', 1), 5, 2) AS INT), 1)
+           AS extract_month
+  FROM salesdata WHERE date_key IS NOT NULL
+)
+SELECT source_file, row_no, date_key, extract_month,
+       ((year(extract_month) * 12 + month(extract_month)) - (year(date_key) * 12 + month(date_key)))::INT
+         AS months_late
+FROM lines WHERE date_key < extract_month
+"""
