@@ -62,7 +62,7 @@ CHECK_SOURCE_TABLES_SQL = "\nUNION ALL\n".join(
 )
 
 INGEST_SALES_SQL = "SELECT " + ", ".join(
-    f"CASE WHEN isnan({f.name}) THEN NULL ELSE {f.name} END AS {f.name}"
+    f"CASE WHEN NOT isfinite({f.name}) THEN NULL ELSE {f.name} END AS {f.name}"
     if isinstance(f.dataType, DoubleType) else f.name
     for f in tables.SALES_SCHEMA.fields
 ) + " FROM salesdata"

@@ -222,7 +222,7 @@ def _null_profile_sql() -> str:
     parts = []
     for f in tables.SALES_SCHEMA.fields:
         c = f.name
-        nan = f"count(*) FILTER (WHERE isnan({c}))" if isinstance(f.dataType, DoubleType) else "0"
+        nan = f"count(*) FILTER (WHERE NOT isfinite({c}))" if isinstance(f.dataType, DoubleType) else "0"
         blank = (
             f"count(*) FILTER (WHERE {c} IN (' ', repeat(' ', 25)))"
             if isinstance(f.dataType, StringType) else "0"
@@ -241,7 +241,7 @@ ORPHAN_SALES_CUSTOMERS_SQL = """
 WITH lines AS (SELECT DISTINCT * FROM salesdata WHERE cust_key IS NOT NULL)
 SELECT cust_key,
        count(*)::BIGINT AS lines,
-       coalesce(sum(CASE WHEN NOT isnan(sales_amount) THEN sales_amount END), 0)::DOUBLE AS revenue,
+       coalesce(sum(CASE WHEN isfinite(sales_amount) THEN sales_amount END), 0)::DOUBLE AS revenue,
        min(date_key) AS first_date,
        max(date_key) AS last_date
 FROM lines
@@ -268,7 +268,7 @@ WITH sites AS (
   FROM geo_points GROUP BY address
 ), usable AS (
   SELECT address FROM latest
-  WHERE latitude IS NOT NULL AND NOT isnan(latitude) AND longitude IS NOT NULL AND NOT isnan(longitude)
+  WHERE latitude IS NOT NULL AND isfinite(latitude) AND longitude IS NOT NULL AND isfinite(longitude)
 )
 SELECT address, count(DISTINCT address_number)::BIGINT AS sites
 FROM sites
@@ -279,15 +279,15 @@ GROUP BY address
 DUPLICATE_DIMENSION_KEYS_SQL = """
 WITH c AS (
   SELECT customer_number AS k, sum(n) AS rows, count(*) AS distinct_rows
-  FROM (SELECT customer_number, count(*) AS n FROM customer_accounts GROUP BY ALL)
+  FROM (SELECT *, count(*) AS n FROM customer_accounts GROUP BY ALL)
   GROUP BY customer_number
 ), a AS (
   SELECT address_number AS k, sum(n) AS rows, count(*) AS distinct_rows
-  FROM (SELECT address_number, count(*) AS n FROM customer_addresses GROUP BY ALL)
+  FROM (SELECT *, count(*) AS n FROM customer_addresses GROUP BY ALL)
   GROUP BY address_number
 ), g AS (
   SELECT address AS k, sum(n) AS rows, count(*) AS distinct_rows
-  FROM (SELECT address, latitude, longitude, row_no, count(*) AS n FROM geo_points GROUP BY ALL)
+  FROM (SELECT *, count(*) AS n FROM geo_points GROUP BY ALL)
   GROUP BY address
 )
 SELECT 'customer_accounts' AS table_name, k::VARCHAR AS key_value, rows::BIGINT AS rows,
@@ -301,9 +301,9 @@ SELECT 'geo_points', k, rows::BIGINT, distinct_rows::BIGINT FROM g WHERE rows >=
 ZERO_REVENUE_LINES_SQL = """
 WITH lines AS (
   SELECT DISTINCT source_file, row_no,
-         CASE WHEN isnan(sales_cost_amount) THEN NULL ELSE sales_cost_amount END AS cost,
-         CASE WHEN isnan(sales_margin_amount) THEN NULL ELSE sales_margin_amount END AS margin
-  FROM salesdata WHERE sales_amount = 0 AND NOT isnan(sales_amount)
+         CASE WHEN NOT isfinite(sales_cost_amount) THEN NULL ELSE sales_cost_amount END AS cost,
+         CASE WHEN NOT isfinite(sales_margin_amount) THEN NULL ELSE sales_margin_amount END AS margin
+  FROM salesdata WHERE sales_amount = 0 AND isfinite(sales_amount)
 )
 SELECT source_file, row_no, cost, margin,
        CASE WHEN margin < 0 THEN 'negative_infinite' WHEN margin > 0 THEN 'positive_infinite'
@@ -314,7 +314,7 @@ FROM lines
 VALIDATE_SALES_ROWS_SQL = """
 SELECT s.source_file, s.row_no,
        CASE WHEN s.date_key IS NULL THEN 'missing_date'
-            WHEN s.sales_amount IS NULL OR isnan(s.sales_amount) THEN 'missing_amount'
+            WHEN s.sales_amount IS NULL OR NOT isfinite(s.sales_amount) THEN 'missing_amount'
             WHEN s.cust_key IS NOT NULL AND k.customer_number IS NULL THEN 'unknown_customer'
             ELSE 'valid' END AS status
 FROM salesdata s
