@@ -119,8 +119,9 @@ def stream_monthly_revenue_watermarked(
     """Monthly revenue with bounded state: a month closes once the stream is ``close_after`` past it.
 
     The clean-rows table (exact repeats removed) is read as a second stream,
-    up to one upstream batch's worth of bucket files per trigger; its lines are grouped by the first day of their sale month under a
-    watermark on that day, so the state holds only open months, and a line
+    up to one upstream batch's worth of bucket files per trigger; its lines
+    are grouped by the first day of their sale month under a watermark on
+    that day, so the state holds only open months, and a line
     for a month already closed is dropped. Each batch writes the months it
     changed; the result holds, per month, its value from the last batch
     that changed it, with ``closed`` telling whether the month is final.
