@@ -10,6 +10,7 @@ from tallyspark.operators import impute as im
 from tallyspark.operators.prepare import null_blank_cells
 from tallyspark.plans.common import prepared
 from tallyspark.plans.preparation import PREPARED_SALES_SQL
+from tallyspark.session import materialize
 from tallyspark.sources import tables
 
 GAP_FILL_YEARS = (2017, 2018, 2019)
@@ -67,6 +68,18 @@ def discount_median_2017(spark: SparkSession, root: str) -> DataFrame:
     return im.column_median(enriched(spark, root), "discount_amount", years=[2017], alias="median_discount")
 
 
+def staged_enriched(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The enriched lines written once to the shared workspace and read back.
+
+    Random-sample imputation reads the lines four times (the value pools,
+    the rows that pass by, and the rows to fill with one join per column);
+    staging runs the fact-to-customer join once and lets every later pass
+    scan the staged files. The median job needs no stage: its statistic
+    reads one year, whose filter reaches the scan.
+    """
+    return materialize(enriched(spark, root), name)
+
+
 def impute_discount_median(spark: SparkSession, root: str) -> DataFrame:
     """Enriched lines with missing 2017 discounts set to the 2017 median."""
     rows = enriched(spark, root)
@@ -96,7 +109,8 @@ def location_sample_pools(spark: SparkSession, root: str) -> DataFrame:
 
 def impute_location_sample(spark: SparkSession, root: str) -> DataFrame:
     """Enriched lines with missing city, state and address drawn from the same year's values."""
-    return im.impute_random_sample(_located(spark, root), LOCATION_COLUMNS, GAP_FILL_YEARS)
+    rows = en.add_address(null_blank_cells(staged_enriched(spark, root, "enriched-sample")))
+    return im.impute_random_sample(rows, LOCATION_COLUMNS, GAP_FILL_YEARS)
 
 
 # Reference SQL (DuckDB) for the jobs above.
