@@ -172,6 +172,32 @@ def revenue_by_customer_type_month(spark: SparkSession, root: str) -> DataFrame:
     return out.select("year", "month", "customer_type", F.col("revenue").cast("double"), "quantity", "customers")
 
 
+def monthly_margin_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, cost, profit, margin and customers per region for each month of each year.
+
+    Lines are summed per customer and month before they meet the customer
+    and region tables, so the join sees one row per active customer-month.
+    """
+    lines = dated_lines(spark, root, "cust_key", "sales_amount", "sales_cost_amount", "sales_margin_amount")
+    per_customer = partial_sums(
+        lines,
+        ["cust_key", "year", "month"],
+        {"revenue": "sales_amount", "cogs": "sales_cost_amount", "profit": "sales_margin_amount"},
+    )
+    regions = tables.regions(spark, root).select("region_code", "region_name")
+    joined = per_customer.join(customer_keys(spark, root, "region_code"), "cust_key", "left").join(
+        regions, "region_code", "left"
+    )
+    out = combine_sums(
+        joined, ["year", "month", "region_name"], ["revenue", "cogs", "profit"],
+        extra=[F.countDistinct("cust_key").cast("long").alias("customers")],
+    )
+    money = ("revenue", "cogs", "profit")
+    return money_to_double(out, money).select(
+        "year", "month", "region_name", *money, margin_pct().alias("margin_pct"), "customers"
+    )
+
+
 def revenue_by_location(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, units and customers per customer city, with the city's coordinates."""
     lines = unique_lines(spark, root, "cust_key", "sales_amount", "sales_quantity", where=F.col("cust_key").isNotNull())
@@ -526,3 +552,19 @@ def _corr_sql() -> str:
 
 
 ATTRIBUTE_CORRELATIONS_SQL = _corr_sql()
+
+MONTHLY_MARGIN_BY_REGION_SQL = f"""
+WITH l AS ({_LINES}),
+s AS (
+  SELECT CAST(year(l.date_key) AS INTEGER) AS year, CAST(month(l.date_key) AS INTEGER) AS month,
+         r.region_name, SUM(l.sales_amount) AS revenue, SUM(l.sales_cost_amount) AS cogs,
+         SUM(l.sales_margin_amount) AS profit, CAST(COUNT(DISTINCT l.cust_key) AS BIGINT) AS customers
+  FROM l LEFT JOIN customer_accounts c ON c.customer_number = l.cust_key
+         LEFT JOIN sales_regions r ON r.region_code = c.region_code
+  WHERE l.date_key IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+SELECT year, month, region_name, revenue, cogs, profit,
+       CASE WHEN revenue <> 0 THEN profit / revenue * 100 END AS margin_pct, customers
+FROM s
+"""

@@ -60,6 +60,7 @@ CASES = [
     ("revenue_by_item_class_year", analytics.revenue_by_item_class_year, analytics.REVENUE_BY_ITEM_CLASS_YEAR_SQL),
     ("discount_rate_by_item_class", analytics.discount_rate_by_item_class, analytics.DISCOUNT_RATE_BY_ITEM_CLASS_SQL),
     ("item_unit_economics", analytics.item_unit_economics, analytics.ITEM_UNIT_ECONOMICS_SQL),
+    ("monthly_margin_by_region", analytics.monthly_margin_by_region, analytics.MONTHLY_MARGIN_BY_REGION_SQL),
     ("attribute_correlations", analytics.attribute_correlations, analytics.ATTRIBUTE_CORRELATIONS_SQL),
     ("sales_null_profile", quality.sales_null_profile, quality.SALES_NULL_PROFILE_SQL),
     ("orphan_sales_customers", quality.orphan_sales_customers, quality.ORPHAN_SALES_CUSTOMERS_SQL),
