@@ -215,6 +215,24 @@ def late_sales_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def lateness_by_extract_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per extract month and months of delay (0 = on time), the distinct lines and their revenue.
+
+    Shows how late lines arrive, which is what a streaming watermark delay
+    must cover; a grouped aggregate combined map-side.
+    """
+    lines = unique_lines(spark, root, "date_key", "sales_amount", where=F.col("date_key").isNotNull())
+    tagged = lines.select("date_key", "sales_amount", extract_month().alias("extract_month"))
+    months = (F.year("extract_month") * 12 + F.month("extract_month")) - (
+        F.year("date_key") * 12 + F.month("date_key")
+    )
+    return (
+        tagged.groupBy("extract_month", months.cast("int").alias("months_late"))
+        .agg(F.count(F.lit(1)).cast("long").alias("lines"), money_sum("sales_amount").alias("revenue"))
+        .select("extract_month", "months_late", "lines", F.col("revenue").cast("double"))
+    )
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
 def _null_profile_sql() -> str:
@@ -334,3 +352,19 @@ SELECT source_file, row_no, date_key, extract_month,
          AS months_late
 FROM lines WHERE date_key < extract_month
 """
+
+LATENESS_BY_EXTRACT_MONTH_SQL = """
+WITH lines AS (
+  SELECT DISTINCT source_file, row_no, date_key,
+         CASE WHEN isfinite(sales_amount) THEN sales_amount END AS sales_amount,
+         make_date(CAST(substr(regexp_extract(source_file, 'extracts/(\\d{6})', 1), 1, 4) AS INT),
+                   CAST(substr(regexp_extract(source_file, 'extracts/(\\d{6})', 1), 5, 2) AS INT), 1)
+           AS extract_month
+  FROM salesdata WHERE date_key IS NOT NULL
+)
+SELECT extract_month,
+       ((year(extract_month) * 12 + month(extract_month)) - (year(date_key) * 12 + month(date_key)))::INT
+         AS months_late,
+       count(*)::BIGINT AS lines, SUM(sales_amount)::DOUBLE AS revenue
+FROM lines GROUP BY 1, 2
+"""

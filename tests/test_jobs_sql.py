@@ -69,6 +69,7 @@ CASES = [
     ("duplicate_dimension_keys", quality.duplicate_dimension_keys, quality.DUPLICATE_DIMENSION_KEYS_SQL),
     ("zero_revenue_lines", quality.zero_revenue_lines, quality.ZERO_REVENUE_LINES_SQL),
     ("validate_sales_rows", quality.validate_sales_rows, quality.VALIDATE_SALES_ROWS_SQL),
+    ("lateness_by_extract_month", quality.lateness_by_extract_month, quality.LATENESS_BY_EXTRACT_MONTH_SQL),
     ("late_sales_lines", quality.late_sales_lines, quality.LATE_SALES_LINES_SQL),
     ("check_source_tables", io.check_source_tables, io.CHECK_SOURCE_TABLES_SQL),
     ("ingest_sales", io.ingest_sales, io.INGEST_SALES_SQL),
