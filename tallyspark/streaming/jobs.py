@@ -190,36 +190,52 @@ def stream_report_refresh(
 
     Every delivered row is appended to a raw history (one folder per batch,
     replaced if the batch re-runs). The report's gap-year backfill, medians,
-    modes and sampling pools depend on all rows, so each batch rebuilds the
-    report from the whole history and the dimension tables under
-    ``dimensions``, and publishes it as a new version folder
-    ``report/batch=<id>``; readers take the newest complete version, so a
-    stop during a rebuild leaves the previous version in place.
+    modes and sampling pools depend on all rows, so once the stream has
+    caught up the report is rebuilt from the whole history and the
+    dimension tables under ``dimensions`` and published as the version of
+    the newest history batch, ``report/batch=<id>``. The rebuild runs once
+    per call however many micro-batches arrived, and only when the history
+    holds a batch newer than the newest complete version; a stop before or
+    during it leaves the previous version readable, and the next call
+    rebuilds.
     """
     history = f"{target}/history"
     versions = f"{target}/report"
     dims = tables.bind_tables(spark, dimensions, ("customers", "addresses", "regions", "divisions", "gps"))
-
-    def rebuild(_new_rows: DataFrame, batch_id: int) -> None:
+    _run(spark, landing, target, "stream_report_refresh", sinks.append_unseen(history, None), max_files_per_trigger)
+    newest = max(batch_ids(spark, history), default=None)
+    if newest is None:
+        raise FileNotFoundError(f"no extracts have arrived under {landing}")
+    if newest != max(report_versions(spark, versions, key), default=None):
         sales = spark.read.schema(tables.SALES_SCHEMA).parquet(history).select(*SALES_COLUMNS)
         report = rp.sales_report(
             sales, dims["customers"], dims["addresses"], dims["regions"], dims["divisions"], dims["gps"]
         )
-        files.publish(report, f"{versions}/{sinks.BATCH}={batch_id}", key)
-
-    sink = sinks.append_unseen(history, None, on_new=rebuild)
-    _run(spark, landing, target, "stream_report_refresh", sink, max_files_per_trigger)
+        files.publish(report, f"{versions}/{sinks.BATCH}={newest}", key)
     return latest_report(spark, versions, key)
 
 
-def latest_report(spark: SparkSession, versions: str, key: str = "sales-report") -> DataFrame:
-    """The newest completely published report version."""
-    fs, root = sinks.filesystem(spark, versions)
-    done = []
+def batch_ids(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> list[int]:
+    """Ids of the complete ``batch=<id>`` folders under ``folder`` (those holding ``marker``)."""
+    if not sinks.path_exists(spark, folder):
+        return []
+    fs, root = sinks.filesystem(spark, folder)
+    ids = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith(f"{sinks.BATCH}=") and fs.exists(status.getPath().suffix(f"/{key}.csv/_SUCCESS")):
-            done.append(int(name.split("=", 1)[1]))
+        if name.startswith(f"{sinks.BATCH}=") and fs.exists(status.getPath().suffix(f"/{marker}")):
+            ids.append(int(name.split("=", 1)[1]))
+    return ids
+
+
+def report_versions(spark: SparkSession, versions: str, key: str = "sales-report") -> list[int]:
+    """Ids of the completely published report versions."""
+    return batch_ids(spark, versions, f"{key}.csv/_SUCCESS")
+
+
+def latest_report(spark: SparkSession, versions: str, key: str = "sales-report") -> DataFrame:
+    """The newest completely published report version."""
+    done = report_versions(spark, versions, key)
     if not done:
         raise FileNotFoundError(f"no published report under {versions}")
     return files.read_csv(spark, f"{versions}/{sinks.BATCH}={max(done)}/{key}.csv", REPORT_SCHEMA)

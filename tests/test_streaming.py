@@ -7,10 +7,13 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyspark.operators import report as rp
 from tallyspark.sources import tables
 from tallyspark.streaming import jobs, sinks
 
@@ -142,3 +145,23 @@ def test_watermark_drops_lines_for_closed_months(spark, place):
                spark, landing, target, 1, close_after="31 days", buckets=4).collect()}
     assert out[(2017, 1)] == (10.0, True)
     assert out[(2017, 6)] == (21.0, False)
+
+
+def test_report_refresh_publishes_new_version_only_for_new_extracts(spark, place):
+    landing, target = place
+    dims = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    sales = tables.sales(spark, dims)
+    months = F.substring("source_file", 10, 6)
+    sales.where(months < "201801").write.parquet(f"{landing}/early")
+    first = jobs.stream_report_refresh(spark, landing, dims, target)
+    assert first.count() > 0
+    versions = jobs.report_versions(spark, f"{target}/report")
+    again = jobs.stream_report_refresh(spark, landing, dims, target)
+    assert jobs.report_versions(spark, f"{target}/report") == versions
+    assert again.count() == first.count()
+    sales.where(months >= "201801").write.parquet(f"{landing}/late")
+    final = jobs.stream_report_refresh(spark, landing, dims, target)
+    assert len(jobs.report_versions(spark, f"{target}/report")) == len(versions) + 1
+    t = tables.bind_tables(spark, dims)
+    batch = rp.sales_report(t["sales"], t["customers"], t["addresses"], t["regions"], t["divisions"], t["gps"])
+    assert sorted(map(str, final.collect())) == sorted(map(str, batch.collect()))
