@@ -161,8 +161,7 @@ def stream_monthly_revenue_watermarked(
         .start()
     )
     query.awaitTermination()
-    progress = query.lastProgress or {}
-    watermark = (progress.get("eventTime") or {}).get("watermark")
+    watermark = _current_watermark(spark, query, f"{target}/watermark")
     latest = (
         spark.read.parquet(updates)
         .groupBy("sale_month")
@@ -178,6 +177,18 @@ def stream_monthly_revenue_watermarked(
     )
 
 
+def _current_watermark(spark: SparkSession, query, stored: str) -> str | None:
+    """The query's event-time watermark after this run, kept under ``stored`` for runs with no new data."""
+    watermark = None
+    for progress in query.recentProgress or []:
+        watermark = (progress.get("eventTime") or {}).get("watermark") or watermark
+    if watermark is not None:
+        spark.createDataFrame([(watermark,)], "watermark string").write.mode("overwrite").parquet(stored)
+    elif sinks.path_exists(spark, f"{stored}/_SUCCESS"):
+        watermark = spark.read.parquet(stored).select("watermark").first()[0]
+    return watermark
+
+
 def stream_report_refresh(
     spark: SparkSession,
     landing: str,

@@ -165,3 +165,13 @@ def test_report_refresh_publishes_new_version_only_for_new_extracts(spark, place
     t = tables.bind_tables(spark, dims)
     batch = rp.sales_report(t["sales"], t["customers"], t["addresses"], t["regions"], t["divisions"], t["gps"])
     assert sorted(map(str, final.collect())) == sorted(map(str, batch.collect()))
+
+
+def test_watermark_flags_survive_a_run_without_new_extracts(spark, place):
+    landing, target = place
+    land(spark, landing, "1", [line(F1, 2, 1, 1, 10.0, 1, D(2017, 1, 5))])
+    land(spark, landing, "2", [line(F2, 2, 2, 1, 20.0, 1, D(2017, 6, 5))])
+    first = jobs.stream_monthly_revenue_watermarked(spark, landing, target, 1, close_after="31 days", buckets=4)
+    again = jobs.stream_monthly_revenue_watermarked(spark, landing, target, 1, close_after="31 days", buckets=4)
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
+    assert {(r.year, r.month): r.closed for r in again.collect()}[(2017, 1)] is True
