@@ -20,7 +20,6 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm import words
 from tallyspark.llm.vocabulary import WordEncoder
 
 # How byte-level encoders of this kind split text before merging.
@@ -181,9 +180,7 @@ def round_trip(documents: DataFrame, definition: str, id_col: str = "doc_id", te
         _, encoder, spelling = _worker_model(definition)
         for batch in batches:
             counts, ids_sha, text_sha = [], [], []
-            column = pa.chunked_array([batch.column(1)]).combine_chunks()
-            for first, last in _row_runs(column):
-                ids, per_text = encoder.encode(column.slice(first, last - first))
+            for _, ids, per_text in encoder.encode(batch.column(1)):
                 ends = np.cumsum(per_text).tolist()
                 counts.extend(per_text.tolist())
                 ids_sha.extend(hashlib.sha256(ids[a:b].astype("<u4")).hexdigest() for a, b in zip([0, *ends], ends))
@@ -202,9 +199,10 @@ def encode_documents(documents: DataFrame, definition: str, id_col: str = "doc_i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, encoder, _ = _worker_model(definition)
         for batch in batches:
-            ids, counts = encoder.encode(batch.column(1))
-            offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(offsets, pa.array(ids.astype(np.int32)))], ["doc_id", "ids"])
+            for first, ids, counts in encoder.encode(batch.column(1)):
+                offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(offsets, pa.array(ids.astype(np.int32)))
+                yield pa.record_batch([batch.column(0).slice(first, len(counts)), lists], ["doc_id", "ids"])
 
     return _texts(documents, id_col, text_col).mapInArrow(encode, "doc_id long, ids array<int>")
 
@@ -212,8 +210,3 @@ def encode_documents(documents: DataFrame, definition: str, id_col: str = "doc_i
 def _texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
-
-def _row_runs(column: pa.Array) -> Iterator[tuple[int, int]]:
-    """Runs of rows that hold about a slice of text each."""
-    for first, _, offsets in words.text_slices(column):
-        yield first, first + len(offsets) - 1

@@ -24,6 +24,8 @@ from tallyspark.session import materialize
 
 SIZE_GROUPS = 32
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
+PIECE_NAMES = [field.split()[0] for field in PIECE_SCHEMA.split(", ")]
+PIECE_TYPES = [pa.int32() if field.endswith("int") else pa.int64() for field in PIECE_SCHEMA.split(", ")]
 
 
 def plan_sequences(counts: np.ndarray, capacity: int) -> np.ndarray:
@@ -150,20 +152,18 @@ def cut_pieces(
         encoder, task = tokenizer_encoder(tokenizer), TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
         for batch in batches:
-            ids, lengths = encoder.encode(batch.column(1))
-            ids = np.insert(ids, np.cumsum(lengths), end_id).astype("<u4")
-            rows, at = [], 0
-            for doc_id, total in zip(batch.column(0).to_pylist(), (lengths + 1).tolist()):
-                for piece, start in enumerate(range(0, total, capacity)):
-                    length = min(capacity, total - start)
-                    crc = zlib.crc32(ids[at + start : at + start + length])
-                    rows.append((doc_id, piece, start, length, crc, task, seen[length]))
-                    seen[length] += 1
-                at += total
-            columns = zip(*rows) if rows else [[]] * 7
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
-            names = [field.split()[0] for field in PIECE_SCHEMA.split(", ")]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names)
+            for first, ids, lengths in encoder.encode(batch.column(1)):
+                ids = np.insert(ids, np.cumsum(lengths), end_id)
+                doc_ids = batch.column(0).slice(first, len(lengths)).to_pylist()
+                rows, at = [], 0
+                for doc_id, total in zip(doc_ids, (lengths + 1).tolist()):
+                    for piece, start in enumerate(range(0, total, capacity)):
+                        length = min(capacity, total - start)
+                        crc = zlib.crc32(ids[at + start : at + start + length])
+                        rows.append((doc_id, piece, start, length, crc, task, seen[length]))
+                        seen[length] += 1
+                    at += total
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), PIECE_TYPES)], PIECE_NAMES)
 
     texts = documents.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
     return texts.mapInArrow(pieces, PIECE_SCHEMA)

@@ -38,7 +38,7 @@ BLOCK_IDS = 1024
 # Ids per word of selectors 0 to 13; selector 15 marks escape words.
 PER_WORD = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 ESCAPE = 15
-RECORD_IDS = 4 << 20
+RECORDS_PER_FILE = 32
 
 # Bits that each number below 65,536 needs.
 SHORT_BITS = np.ceil(np.log2(np.arange(1 << 16) + 1)).astype(np.uint8)
@@ -163,23 +163,17 @@ def write_token_files(
         encoder = tokenizer_encoder(tokenizer)
         for batch in batches:
             doc_ids = batch.column(0).fill_null(NO_ID).to_numpy()
-            ids, lengths = encoder.encode(batch.column(1))
-            ids = np.insert(ids, np.cumsum(lengths), end_id)
-            lengths = lengths + 1
-            ends = np.concatenate([[0], np.cumsum(lengths)])
-            first = 0
-            while first < len(lengths):
-                last = max(first + 1, int(np.searchsorted(ends, ends[first] + RECORD_IDS, "right")) - 1)
-                record = pack_record(doc_ids[first:last], lengths[first:last], ids[ends[first] : ends[last]])
+            for first, ids, lengths in encoder.encode(batch.column(1)):
+                ids = np.insert(ids, np.cumsum(lengths), end_id)
+                record = pack_record(doc_ids[first : first + len(lengths)], lengths + 1, ids)
                 yield pa.record_batch([pa.array([record], pa.binary())], ["record"])
-                first = last
 
     ordered = documents.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
     ordered = ordered.repartitionByRange(ordered.columns[0]).sortWithinPartitions(ordered.columns[0])
     coded = ordered.mapInArrow(records, "record binary")
     # The text writer copies the bytes of a string as they are and ends each row with lineSep.
     writer = coded.select(F.col("record").cast("string")).write.option("lineSep", END_MARK)
-    writer.option("maxRecordsPerFile", 8).option("compression", "none").text(folder)
+    writer.option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "none").text(folder)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

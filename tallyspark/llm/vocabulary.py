@@ -8,7 +8,7 @@ words it has seen, across batches and tasks.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow as pa
 
 from tallyspark.llm import words
 
-# Different words that a worker remembers before it starts afresh; about 150 MB.
+# Different words that a worker remembers before it starts afresh; about 60 MB.
 REMEMBERED_WORDS = 1_200_000
 
 
@@ -31,20 +31,17 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.first = np.zeros(1 << 16, np.int64)
-        self.count = np.zeros(1 << 16, np.int64)
+        self.known = np.zeros(0, np.uint64)  # sorted hashes of the words
+        self.entry = np.zeros(0, np.int32)  # where each word's first id and count are
+        self.first = np.zeros(1 << 16, np.int32)
+        self.count = np.zeros(1 << 16, np.int32)
         self.ids = np.zeros(1 << 18, np.uint32)
         self.used = 0
 
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the column in order, and the number of ids of each text."""
-        ids, counts = [np.zeros(0, np.uint32)], np.zeros(len(column), np.int64)
+    def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Yield (first row, all ids in order, ids of each text) for runs of rows."""
         for first, data, offsets in words.text_slices(column):
-            part, per_text = self._encode_slice(data, offsets)
-            ids.append(part)
-            counts[first : first + len(per_text)] = per_text
-        return np.concatenate(ids), counts
+            yield first, *self._encode_slice(data, offsets)
 
     def _encode_slice(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if self.fold_case and b"<|" not in data.tobytes():
@@ -52,7 +49,7 @@ class WordEncoder:
         starts, lengths = words.cut_words(data, offsets, self.keep_space)
         codes, different = pd.factorize(words.hash_words(data, starts, lengths))
         entries = self._look_up(different, codes, data, starts, lengths)[codes]
-        counts, firsts = self.count[entries], self.first[entries]
+        counts, firsts = self.count[entries].astype(np.int64), self.first[entries]
         ends = np.cumsum(counts)
         total = int(ends[-1]) if len(ends) else 0
         ids = self.ids[np.repeat(firsts - ends + counts, counts) + np.arange(total)]
@@ -60,19 +57,23 @@ class WordEncoder:
         return ids, np.diff(up_to)
 
     def _look_up(self, different, codes, data, starts, lengths) -> np.ndarray:
-        if len(self.known) + len(different) > REMEMBERED_WORDS and self.known:
+        if len(self.known) + len(different) > REMEMBERED_WORDS:
             self.forget()
-        keys = different.tolist()
-        known = self.known
-        entries = np.fromiter((known.get(key, -1) for key in keys), np.int64, len(keys))
+        place = np.searchsorted(self.known, different)
+        entries = np.full(len(different), -1)
+        if len(self.known):
+            at = np.minimum(place, len(self.known) - 1)
+            entries = np.where(self.known[at] == different, self.entry[at], -1)
         new = np.flatnonzero(entries < 0)
         if len(new):
-            at = np.zeros(len(keys), np.int64)
-            at[codes[::-1]] = np.arange(len(codes))[::-1]
+            at = np.zeros(len(different), np.int64)
+            at[codes] = np.arange(len(codes))
             text, at = data.tobytes(), at[new]
             spelled = [text[a:b] for a, b in zip(starts[at].tolist(), (starts[at] + lengths[at]).tolist())]
             entries[new] = self._remember(self.encode_words(spelled))
-            known.update(zip(different[new].tolist(), entries[new].tolist()))
+            new = new[np.argsort(different[new])]
+            self.known = np.insert(self.known, place[new], different[new])
+            self.entry = np.insert(self.entry, place[new], entries[new])
         return entries
 
     def _remember(self, encoded: list[list[int]]) -> np.ndarray:
