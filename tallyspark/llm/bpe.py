@@ -146,7 +146,8 @@ class BytePairModel:
 
 
 @lru_cache(maxsize=1)
-def _worker_model(definition: str) -> tuple[BytePairModel, WordEncoder, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def worker_model(definition: str) -> tuple[BytePairModel, WordEncoder, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The model of a definition, its encoder and spelling, kept for the worker's life."""
     model = BytePairModel(definition)
 
     def encode(spelled: list[bytes]) -> list[list[int]]:
@@ -177,7 +178,7 @@ def round_trip(documents: DataFrame, definition: str, id_col: str = "doc_id", te
     """
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, encoder, spelling = _worker_model(definition)
+        _, encoder, spelling = worker_model(definition)
         for batch in batches:
             counts, ids_sha, text_sha = [], [], []
             for _, ids, per_text in encoder.encode(batch.column(1)):
@@ -197,7 +198,7 @@ def encode_documents(documents: DataFrame, definition: str, id_col: str = "doc_i
     """doc_id and the list of token ids of every text; nulls as in ``round_trip``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, encoder, _ = _worker_model(definition)
+        _, encoder, _ = worker_model(definition)
         for batch in batches:
             for first, ids, counts in encoder.encode(batch.column(1)):
                 offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
