@@ -9,7 +9,7 @@ both move together. Each job returns its table as it stands afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.columns import nan_to_null
@@ -23,6 +23,8 @@ SALES_COLUMNS = tables.SALES_SCHEMA.fieldNames()
 # An order line, and the extract row that delivered it.
 LINE_KEY = ("order_number", "line_number")
 ROW_KEY = ("source_file", "row_no")
+SNAPSHOT_AFTER = 50
+PARTIAL_SCHEMA = "year int, month int, revenue double, quantity long"
 
 
 def _run(spark: SparkSession, landing: str, target: str, name: str, sink, max_files_per_trigger: int | None) -> None:
@@ -35,18 +37,20 @@ def upsert_sales_lines(
     landing: str,
     target: str,
     max_files_per_trigger: int | None = None,
-    buckets: int = 64,
 ) -> DataFrame:
     """Merge each extract into a table holding the latest version of every order line.
 
     The latest version is the one from the greatest ``source_file`` (extract
-    month, then batch), then the greatest ``row_no``; a late file never
-    replaces a newer version because the merge always keeps the greatest.
+    month, then batch), then the greatest ``row_no``, so a late file never
+    replaces a newer version. Each batch adds its lines and rewrites none;
+    reading merges the versions, and every SNAPSHOT_AFTER batches the table
+    is folded into a snapshot that later reads start from.
     """
     data = f"{target}/lines"
-    sink = sinks.merge_latest(data, LINE_KEY, ROW_KEY, buckets)
+    sink = sinks.append_latest(data, LINE_KEY, ROW_KEY)
     _run(spark, landing, target, "upsert_sales_lines", sink, max_files_per_trigger)
-    return sinks.read_table(spark, data, SALES_COLUMNS)
+    sinks.write_snapshot(spark, data, LINE_KEY, ROW_KEY, SNAPSHOT_AFTER)
+    return sinks.read_latest(spark, data, LINE_KEY, ROW_KEY)
 
 
 def stream_distinct_sales(
@@ -54,7 +58,6 @@ def stream_distinct_sales(
     landing: str,
     target: str,
     max_files_per_trigger: int | None = None,
-    buckets: int = 64,
 ) -> DataFrame:
     """Append arriving sales rows to a clean table, skipping rows already delivered.
 
@@ -62,9 +65,9 @@ def stream_distinct_sales(
     order lines in other extracts are different rows and are kept.
     """
     data = f"{target}/rows"
-    sink = sinks.append_unseen(data, ROW_KEY, buckets)
+    sink = sinks.append_unseen(data, ROW_KEY)
     _run(spark, landing, target, "stream_distinct_sales", sink, max_files_per_trigger)
-    return sinks.read_table(spark, data, SALES_COLUMNS)
+    return sinks.stored(spark, data).select(*SALES_COLUMNS)
 
 
 def month_totals(lines: DataFrame) -> DataFrame:
@@ -84,7 +87,6 @@ def stream_monthly_revenue(
     landing: str,
     target: str,
     max_files_per_trigger: int | None = None,
-    buckets: int = 64,
 ) -> DataFrame:
     """Monthly revenue and units kept current as extracts arrive, late lines in their sale month.
 
@@ -93,16 +95,25 @@ def stream_monthly_revenue(
     is the sum of the partials, a few rows per batch. A re-run batch
     replaces its partials, so nothing is counted twice.
     """
-    data = f"{target}/rows"
+    return _month_table(spark, landing, target, "stream_monthly_revenue", max_files_per_trigger, F.lit(True))
+
+
+def _month_table(
+    spark: SparkSession, landing: str, target: str, name: str, max_files_per_trigger: int | None, counted: Column
+) -> DataFrame:
+    """Monthly totals of the distinct rows delivered so far for which ``counted`` holds."""
     partials = f"{target}/month_partials"
 
     def add_partials(new_rows: DataFrame, batch_id: int) -> None:
-        month_totals(new_rows).write.mode("overwrite").parquet(f"{partials}/{sinks.BATCH}={batch_id}")
+        month_totals(new_rows.where(counted)).write.mode("overwrite").parquet(f"{partials}/{sinks.BATCH}={batch_id}")
 
-    sink = sinks.append_unseen(data, ROW_KEY, buckets, on_new=add_partials)
-    _run(spark, landing, target, "stream_monthly_revenue", sink, max_files_per_trigger)
+    sink = sinks.append_unseen(f"{target}/rows", ROW_KEY, on_new=add_partials)
+    _run(spark, landing, target, name, sink, max_files_per_trigger)
+    if not sinks.path_exists(spark, partials):
+        return spark.createDataFrame([], PARTIAL_SCHEMA)
     return (
-        spark.read.parquet(partials)
+        spark.read.schema(PARTIAL_SCHEMA)
+        .parquet(partials)
         .groupBy("year", "month")
         .agg(F.sum("revenue").alias("revenue"), F.sum("quantity").cast("long").alias("quantity"))
     )
@@ -114,79 +125,26 @@ def stream_monthly_revenue_watermarked(
     target: str,
     max_files_per_trigger: int | None = None,
     close_after: str = "92 days",
-    buckets: int = 64,
 ) -> DataFrame:
-    """Monthly revenue with bounded state: a month closes once the stream is ``close_after`` past it.
-
-    The clean-rows table (exact repeats removed) is read as a second stream,
-    up to one upstream batch's worth of bucket files per trigger; its lines
-    are grouped by the first day of their sale month under a watermark on
-    that day, so the state holds only open months, and a line
-    for a month already closed is dropped. Each batch writes the months it
-    changed; the result holds, per month, its value from the last batch
-    that changed it, with ``closed`` telling whether the month is final.
+    """Monthly revenue in which a month is final once extracts are ``close_after`` past its start.
+
+    A line is late if the month of the extract that delivered it starts
+    ``close_after`` or more after its sale month does; late lines are left
+    out. That depends on the line alone, so neither the grouping of files
+    into batches nor the order of their arrival changes a total. What is
+    kept is one partial total per batch and month. ``closed`` tells whether
+    the newest extract month seen is past the month's end of acceptance.
     """
-    rows = f"{target}/rows"
-    updates = f"{target}/month_updates"
-    _run(
-        spark, landing, target, "stream_distinct_rows", sinks.append_unseen(rows, ROW_KEY, buckets),
-        max_files_per_trigger,
-    )
-    clean = (
-        spark.readStream.schema(tables.SALES_SCHEMA)
-        .option("maxFilesPerTrigger", str((max_files_per_trigger or 1000) * buckets))
-        .option("recursiveFileLookup", "true")
-        .parquet(rows)
-        .where(F.col("date_key").isNotNull())
-        .withColumn("sale_month", F.to_timestamp(F.trunc("date_key", "month")))
-        .withWatermark("sale_month", close_after)
-        .groupBy("sale_month")
-        .agg(
-            F.sum(nan_to_null("sales_amount")).alias("revenue"),
-            F.sum("sales_quantity").cast("long").alias("quantity"),
-        )
+    delay = F.expr(f"INTERVAL {close_after}")
+    delivered = F.try_to_date(sinks.MONTH, "yyyyMM")
+    in_time = delivered < F.to_timestamp(F.trunc("date_key", "month")) + delay
+    totals = _month_table(
+        spark, landing, target, "stream_monthly_revenue_watermarked", max_files_per_trigger,
+        F.coalesce(in_time, F.lit(True)),
     )
-
-    def keep_updates(changed: DataFrame, batch_id: int) -> None:
-        changed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{updates}/{sinks.BATCH}={batch_id}"
-        )
-
-    query = (
-        clean.writeStream.queryName("stream_monthly_revenue_watermarked")
-        .outputMode("update")
-        .foreachBatch(keep_updates)
-        .option("checkpointLocation", f"{target}/_checkpoint/stream_monthly_revenue_watermarked")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    watermark = _current_watermark(spark, query, f"{target}/watermark")
-    latest = (
-        spark.read.parquet(updates)
-        .groupBy("sale_month")
-        .agg(F.max_by(F.struct("revenue", "quantity"), "batch_id").alias("v"))
-    )
-    closed = F.lit(False) if watermark is None else F.col("sale_month") < F.to_timestamp(F.lit(watermark))
-    return latest.select(
-        F.year("sale_month").alias("year"),
-        F.month("sale_month").alias("month"),
-        "v.revenue",
-        "v.quantity",
-        closed.alias("closed"),
-    )
-
-
-def _current_watermark(spark: SparkSession, query, stored: str) -> str | None:
-    """The query's event-time watermark after this run, kept under ``stored`` for runs with no new data."""
-    watermark = None
-    for progress in query.recentProgress or []:
-        watermark = (progress.get("eventTime") or {}).get("watermark") or watermark
-    if watermark is not None:
-        spark.createDataFrame([(watermark,)], "watermark string").write.mode("overwrite").parquet(stored)
-    elif sinks.path_exists(spark, f"{stored}/_SUCCESS"):
-        watermark = spark.read.parquet(stored).select("watermark").first()[0]
-    return watermark
+    newest = sinks.stored(spark, f"{target}/rows").agg(F.max(delivered)).first()[0]
+    closed = F.to_timestamp(F.make_date("year", "month", F.lit(1))) + delay <= F.lit(newest)
+    return totals.withColumn("closed", F.coalesce(closed, F.lit(False)))
 
 
 def stream_report_refresh(
@@ -214,7 +172,7 @@ def stream_report_refresh(
     versions = f"{target}/report"
     dims = tables.bind_tables(spark, dimensions, ("customers", "addresses", "regions", "divisions", "gps"))
     _run(spark, landing, target, "stream_report_refresh", sinks.append_unseen(history, None), max_files_per_trigger)
-    newest = max(batch_ids(spark, history), default=None)
+    newest = max(sinks.batch_ids(spark, history), default=None)
     if newest is None:
         raise FileNotFoundError(f"no extracts have arrived under {landing}")
     if newest != max(report_versions(spark, versions, key), default=None):
@@ -226,22 +184,9 @@ def stream_report_refresh(
     return latest_report(spark, versions, key)
 
 
-def batch_ids(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> list[int]:
-    """Ids of the complete ``batch=<id>`` folders under ``folder`` (those holding ``marker``)."""
-    if not sinks.path_exists(spark, folder):
-        return []
-    fs, root = sinks.filesystem(spark, folder)
-    ids = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(f"{sinks.BATCH}=") and fs.exists(status.getPath().suffix(f"/{marker}")):
-            ids.append(int(name.split("=", 1)[1]))
-    return ids
-
-
 def report_versions(spark: SparkSession, versions: str, key: str = "sales-report") -> list[int]:
     """Ids of the completely published report versions."""
-    return batch_ids(spark, versions, f"{key}.csv/_SUCCESS")
+    return sinks.batch_ids(spark, versions, f"{key}.csv/_SUCCESS")
 
 
 def latest_report(spark: SparkSession, versions: str, key: str = "sales-report") -> DataFrame:

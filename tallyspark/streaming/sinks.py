@@ -1,19 +1,14 @@
-"""Micro-batch writers that keep a keyed Parquet table current and survive restarts.
-
-Each writer is a ``foreachBatch`` function. The stream's checkpoint records
-which extract files a batch took; the writers make re-running a batch after
-a failure harmless:
-
-* ``merge_latest`` keeps the latest version of each key. Taking the latest
-  of old and new versions is idempotent and order-free, so a batch merged
-  twice, or a file that arrives after a newer one, leaves the same table.
-* ``append_unseen`` appends rows whose key was never stored. A batch writes
-  its own folder (``batch=<id>``) and only compares with earlier batches'
-  folders, so a re-run replaces its partial output instead of adding to it.
-
-Both tables are partitioned by a hash bucket of the key, so a batch reads
-and rewrites only the buckets its keys fall in, and a reader filtering on a
-key scans one bucket.
+"""Micro-batch writers that keep Parquet tables current and survive restarts.
+
+Each writer is a ``foreachBatch`` function that writes the folder ``batch=<id>`` of its
+table and nothing else. The stream's checkpoint records which extract files a batch took,
+so a batch that runs again after a failure replaces its own folder and changes nothing
+else. Tables are read with a declared schema: a folder without any file is an empty table.
+
+* ``append_latest`` keeps the versions of each key; ``read_latest`` resolves them, from
+  the newest snapshot on, and ``write_snapshot`` folds the batches up to now into one.
+* ``append_unseen`` appends rows whose key was never stored. Copies of a row share its
+  extract month, so a batch is only compared with the months that it holds.
 """
 
 from __future__ import annotations
@@ -22,14 +17,19 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from tallyspark.sources import tables
 
-BUCKET = "bucket"
 BATCH = "batch"
+MONTH = "extract_month"
+_LAYOUT = [StructField(BATCH, LongType()), StructField(MONTH, StringType())]
 
 
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    """Hash bucket of the key columns, in ``[0, buckets)``."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+def extract_month() -> Column:
+    """Month (YYYYMM) of the extract that delivered a row, ``unknown`` if its name has none."""
+    month = F.regexp_extract("source_file", r"extracts/(\d{6})", 1)
+    return F.when(month != "", month).otherwise("unknown")
 
 
 def filesystem(spark: SparkSession, path: str):
@@ -43,12 +43,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process wrote in the current call."""
-    fs, p = filesystem(spark, path)
-    fs.delete(p, True)
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the one greatest in ``order`` (compared column by column).
 
@@ -61,60 +55,61 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return df.groupBy(*keys).agg(best).select(*keys, "__best.*").select(*df.columns)
 
 
-def merge_latest(
-    data: str,
-    keys: Sequence[str],
-    order: Sequence[str],
-    buckets: int = 64,
-) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function upserting each batch into the table at ``data``.
+def stored(spark: SparkSession, data: str) -> DataFrame:
+    """Everything a sink has written under ``data``, with the batch and extract month."""
+    schema = StructType(tables.SALES_SCHEMA.fields + _LAYOUT)
+    return spark.read.schema(schema).parquet(data) if path_exists(spark, data) else spark.createDataFrame([], schema)
 
-    The merged content of the touched buckets is staged under
-    ``<data>_merge/batch=<id>`` before it replaces those buckets; a batch that
-    fails while replacing them finds its staged copy on the re-run and
-    finishes the replacement from it.
-    """
+
+def batch_ids(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> list[int]:
+    """Ids of the complete ``batch=<id>`` folders under ``folder`` (those holding ``marker``)."""
+    if not path_exists(spark, folder):
+        return []
+    fs, root = filesystem(spark, folder)
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith(f"{BATCH}=") and fs.exists(status.getPath().suffix(f"/{marker}")):
+            ids.append(int(name.split("=", 1)[1]))
+    return ids
+
+
+def append_latest(data: str, keys: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function storing each batch's latest version of every key."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        staged = f"{data}_merge/{BATCH}={batch_id}"
-        wrote_stage = False
-        if not path_exists(spark, f"{staged}/_SUCCESS"):
-            incoming = batch.withColumn(BUCKET, bucket_of(keys, buckets))
-            touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-            if not touched:
-                return
-            if path_exists(spark, data):
-                current = spark.read.parquet(data).where(F.col(BUCKET).isin(touched))
-                incoming = current.unionByName(incoming.select(*current.columns))
-            latest_per_key(incoming, keys, order).write.mode("overwrite").parquet(staged)
-            wrote_stage = True
-        (
-            spark.read.parquet(staged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(data)
-        )
-        if wrote_stage:
-            remove_own(spark, staged)
+        latest_per_key(batch, keys, order).write.mode("overwrite").parquet(f"{data}/{BATCH}={batch_id}")
 
     return run
 
 
+def read_latest(spark: SparkSession, data: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The latest version of each key over all batches, whatever order they arrived in."""
+    snapshots = f"{data}_snapshots"
+    newest = max(batch_ids(spark, snapshots), default=-1)
+    rows = stored(spark, data).where(F.col(BATCH) > newest).drop(BATCH, MONTH)
+    if newest >= 0:
+        rows = rows.union(spark.read.schema(tables.SALES_SCHEMA).parquet(f"{snapshots}/{BATCH}={newest}"))
+    return latest_per_key(rows, keys, order)
+
+
+def write_snapshot(spark: SparkSession, data: str, keys: Sequence[str], order: Sequence[str], after: int) -> None:
+    """Fold all batches into a new snapshot once ``after`` of them have come since the last."""
+    batches, snapshots = batch_ids(spark, data), f"{data}_snapshots"
+    newest = max(batch_ids(spark, snapshots), default=-1)
+    if sum(b > newest for b in batches) >= after:
+        read_latest(spark, data, keys, order).write.mode("overwrite").parquet(f"{snapshots}/{BATCH}={max(batches)}")
+
+
 def append_unseen(
-    data: str,
-    keys: Sequence[str] | None,
-    buckets: int = 64,
-    on_new: Callable[[DataFrame, int], None] | None = None,
+    data: str, keys: Sequence[str] | None, on_new: Callable[[DataFrame, int], None] | None = None
 ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function appending rows whose key is not yet in ``data``.
 
-    Rows are de-duplicated within the batch, then anti-joined with the
-    touched buckets of earlier batches. With ``keys`` None every delivered
-    row is appended (a raw history). ``on_new`` receives the appended rows
-    (read back from the batch's folder) and the batch id, for downstream
-    tables that must count each row once.
+    Rows are de-duplicated within the batch, then anti-joined with the same extract
+    months of earlier batches. With ``keys`` None every delivered row is appended (a raw
+    history). ``on_new`` receives the appended rows (read back from the batch's folder)
+    and the batch id, for downstream tables that must count each row once.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -123,21 +118,13 @@ def append_unseen(
         if keys is None:
             batch.write.mode("overwrite").parquet(folder)
         else:
-            incoming = batch.dropDuplicates(list(keys)).withColumn(BUCKET, bucket_of(keys, buckets))
-            touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-            if not touched:
-                return
-            if path_exists(spark, data):
-                seen = (
-                    spark.read.parquet(data)
-                    .where((F.col(BATCH) < batch_id) & F.col(BUCKET).isin(touched))
-                    .select(BUCKET, *keys)
-                )
-                incoming = incoming.join(seen, [BUCKET, *keys], "left_anti")
-            incoming.write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
+            incoming = batch.withColumn(MONTH, extract_month())
+            months = [r[0] for r in incoming.select(MONTH).distinct().collect()]  # one per calendar month at most
+            earlier = stored(spark, data).where((F.col(BATCH) < batch_id) & F.col(MONTH).isin(months))
+            unseen = incoming.dropDuplicates(list(keys)).join(earlier.select(*keys), list(keys), "left_anti")
+            unseen.hint("rebalance", MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(folder)
         if on_new is not None:
-            new_rows = spark.read.parquet(folder)
-            on_new(new_rows.drop(BUCKET) if keys is not None else new_rows, batch_id)
+            on_new(stored(spark, data).where(F.col(BATCH) == batch_id).drop(BATCH), batch_id)
 
     return run
 
@@ -156,8 +143,3 @@ def run_until_caught_up(stream: DataFrame, sink: Callable[[DataFrame, int], None
         .start()
     )
     query.awaitTermination()
-
-
-def read_table(spark: SparkSession, data: str, columns: Sequence[str]) -> DataFrame:
-    """The current content of a sink's table, without its layout columns."""
-    return spark.read.parquet(data).select(*columns)

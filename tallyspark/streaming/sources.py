@@ -13,11 +13,12 @@ def sales_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
     The declared sales schema is used, so a new file never changes the
     stream's columns, and only those columns are kept. Files in subfolders
     (one per extract month, say) are found too. Files are taken oldest
-    first; ``max_files_per_trigger`` bounds the size of one micro-batch.
+    first, however old they are; ``max_files_per_trigger`` bounds one micro-batch.
     """
     reader = (
         spark.readStream.schema(tables.SALES_SCHEMA)
         .option("latestFirst", "false")
+        .option("maxFileAge", "36500d")  # the default skips files dated a week before the newest
         .option("recursiveFileLookup", "true")
     )
     if max_files_per_trigger:

@@ -59,12 +59,12 @@ def test_upsert_keeps_latest_version_across_restarts_and_late_files(spark, place
         line(F1, 4, 2, 1, 7.0),  # exact copy of the row above
     ])
     land(spark, landing, "201703", [line(F3, 2, 1, 1, 20.0)])
-    first = as_dicts(jobs.upsert_sales_lines(spark, landing, target, 1, buckets=4), ("order_number", "line_number"))
+    first = as_dicts(jobs.upsert_sales_lines(spark, landing, target, 1), ("order_number", "line_number"))
     assert first[(1, 1)]["sales_amount"] == 20.0
     assert len(first) == 3
     # An older extract arrives after the newer one: it must not win.
     land(spark, landing, "201702", [line(F2, 9, 1, 1, 15.0), line(F2, 10, 3, 1, 1.0)])
-    after = as_dicts(jobs.upsert_sales_lines(spark, landing, target, 1, buckets=4), ("order_number", "line_number"))
+    after = as_dicts(jobs.upsert_sales_lines(spark, landing, target, 1), ("order_number", "line_number"))
     assert after[(1, 1)]["sales_amount"] == 20.0 and after[(1, 1)]["source_file"] == F3
     assert after[(3, 1)]["sales_amount"] == 1.0
     assert after[(1, 2)]["sales_amount"] == 5.0
@@ -74,32 +74,43 @@ def test_upsert_keeps_latest_version_across_restarts_and_late_files(spark, place
 def test_upsert_same_file_higher_row_wins(spark, place):
     landing, target = place
     land(spark, landing, "201701", [line(F1, 2, 1, 1, 10.0), line(F1, 8, 1, 1, 11.0)])
-    out = as_dicts(jobs.upsert_sales_lines(spark, landing, target, buckets=4), ("order_number", "line_number"))
+    out = as_dicts(jobs.upsert_sales_lines(spark, landing, target), ("order_number", "line_number"))
     assert out[(1, 1)]["row_no"] == 8 and out[(1, 1)]["sales_amount"] == 11.0
 
 
-def test_merge_twice_with_same_batch_leaves_same_table(spark, place):
+def batch_of(spark, *rows):
+    return spark.createDataFrame([tuple(r.values()) for r in rows], tables.SALES_SCHEMA)
+
+
+def test_versions_stored_twice_and_snapshots_leave_the_same_table(spark, place):
     _, target = place
     data = f"{target}/lines"
-    sink = sinks.merge_latest(data, jobs.LINE_KEY, jobs.ROW_KEY, buckets=4)
-    rows = [line(F1, 2, 1, 1, 10.0), line(F2, 3, 1, 1, 12.0), line(F1, 5, 2, 1, 3.0)]
-    batch = spark.createDataFrame([tuple(r.values()) for r in rows], tables.SALES_SCHEMA)
+    sink = sinks.append_latest(data, jobs.LINE_KEY, jobs.ROW_KEY)
+
+    def content():
+        return sorted(map(tuple, sinks.read_latest(spark, data, jobs.LINE_KEY, jobs.ROW_KEY).collect()), key=str)
+
+    batch = batch_of(spark, line(F1, 2, 1, 1, 10.0), line(F2, 3, 1, 1, 12.0), line(F1, 5, 2, 1, 3.0))
     sink(batch, 0)
-    once = sorted(map(tuple, sinks.read_table(spark, data, jobs.SALES_COLUMNS).collect()))
+    once = content()
     sink(batch, 0)
     sink(batch, 1)
-    twice = sorted(map(tuple, sinks.read_table(spark, data, jobs.SALES_COLUMNS).collect()))
-    assert once == twice and len(once) == 2
+    assert content() == once and len(once) == 2
+    sinks.write_snapshot(spark, data, jobs.LINE_KEY, jobs.ROW_KEY, after=2)
+    assert sinks.batch_ids(spark, f"{data}_snapshots") == [1]
+    assert content() == once
+    sink(batch_of(spark, line(F1, 9, 1, 1, 1.0), line(F3, 1, 2, 1, 4.0)), 2)
+    assert [row[0] for row in content()] == [F2, F3]
 
 
 def test_distinct_rows_drop_repeats_however_far_apart(spark, place):
     landing, target = place
     land(spark, landing, "a", [line(F1, 2, 1, 1), line(F1, 3, 1, 2), line(F1, 3, 1, 2)])
-    first = jobs.stream_distinct_sales(spark, landing, target, 1, buckets=4)
+    first = jobs.stream_distinct_sales(spark, landing, target, 1)
     assert first.count() == 2
     # A later file repeats a row already stored and re-delivers an order line from another extract.
     land(spark, landing, "b", [line(F1, 2, 1, 1), line(F2, 2, 1, 1, 30.0)])
-    out = jobs.stream_distinct_sales(spark, landing, target, 1, buckets=4)
+    out = jobs.stream_distinct_sales(spark, landing, target, 1)
     keys = sorted((r.source_file, r.row_no) for r in out.collect())
     assert keys == [(F1, 2), (F1, 3), (F2, 2)]
 
@@ -107,12 +118,12 @@ def test_distinct_rows_drop_repeats_however_far_apart(spark, place):
 def test_append_rerun_of_a_batch_adds_nothing(spark, place):
     _, target = place
     data = f"{target}/rows"
-    sink = sinks.append_unseen(data, jobs.ROW_KEY, buckets=4)
+    sink = sinks.append_unseen(data, jobs.ROW_KEY)
     batch = spark.createDataFrame([tuple(line(F1, 2, 1, 1).values())], tables.SALES_SCHEMA)
     sink(batch, 0)
     sink(batch, 0)
     sink(batch, 1)
-    assert sinks.read_table(spark, data, jobs.SALES_COLUMNS).count() == 1
+    assert sinks.stored(spark, data).count() == 1
 
 
 def test_monthly_revenue_counts_each_row_once_and_skips_missing(spark, place):
@@ -123,11 +134,11 @@ def test_monthly_revenue_counts_each_row_once_and_skips_missing(spark, place):
         line(F1, 4, 2, 1, None, None, D(2017, 2, 1)),
         line(F1, 5, 3, 1, 99.0, 9, None),
     ])
-    jobs.stream_monthly_revenue(spark, landing, target, 1, buckets=4)
+    jobs.stream_monthly_revenue(spark, landing, target, 1)
     # A late line for January and a repeat of a stored row, in a later file.
     land(spark, landing, "b", [line(F2, 7, 4, 1, 5.0, 1, D(2017, 1, 20)), line(F1, 2, 1, 1, 10.0, 2, D(2017, 1, 3))])
     out = {(r.year, r.month): (r.revenue, r.quantity)
-           for r in jobs.stream_monthly_revenue(spark, landing, target, 1, buckets=4).collect()}
+           for r in jobs.stream_monthly_revenue(spark, landing, target, 1).collect()}
     assert set(out) == {(2017, 1), (2017, 2)}
     assert math.isclose(out[(2017, 1)][0], 15.0) and out[(2017, 1)][1] == 4
     assert out[(2017, 2)] == (None, None)
@@ -137,12 +148,12 @@ def test_watermark_drops_lines_for_closed_months(spark, place):
     landing, target = place
     land(spark, landing, "1", [line(F1, 2, 1, 1, 10.0, 1, D(2017, 1, 5))])
     land(spark, landing, "2", [line(F2, 2, 2, 1, 20.0, 1, D(2017, 6, 5))])
-    jobs.stream_monthly_revenue_watermarked(spark, landing, target, 1, close_after="31 days", buckets=4)
+    jobs.stream_monthly_revenue_watermarked(spark, landing, target, 1, close_after="31 days")
     # January closed once June was seen; a January line arriving now is dropped.
     land(spark, landing, "3", [line(F3, 2, 3, 1, 5.0, 1, D(2017, 1, 7)), line(F3, 3, 4, 1, 1.0, 1, D(2017, 6, 9))])
     out = {(r.year, r.month): (r.revenue, r.closed)
            for r in jobs.stream_monthly_revenue_watermarked(
-               spark, landing, target, 1, close_after="31 days", buckets=4).collect()}
+               spark, landing, target, 1, close_after="31 days").collect()}
     assert out[(2017, 1)] == (10.0, True)
     assert out[(2017, 6)] == (21.0, False)
 
@@ -171,7 +182,52 @@ def test_watermark_flags_survive_a_run_without_new_extracts(spark, place):
     landing, target = place
     land(spark, landing, "1", [line(F1, 2, 1, 1, 10.0, 1, D(2017, 1, 5))])
     land(spark, landing, "2", [line(F2, 2, 2, 1, 20.0, 1, D(2017, 6, 5))])
-    first = jobs.stream_monthly_revenue_watermarked(spark, landing, target, 1, close_after="31 days", buckets=4)
-    again = jobs.stream_monthly_revenue_watermarked(spark, landing, target, 1, close_after="31 days", buckets=4)
+    first = jobs.stream_monthly_revenue_watermarked(spark, landing, target, 1, close_after="31 days")
+    again = jobs.stream_monthly_revenue_watermarked(spark, landing, target, 1, close_after="31 days")
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
     assert {(r.year, r.month): r.closed for r in again.collect()}[(2017, 1)] is True
+
+
+def test_extract_dated_long_before_the_newest_is_still_read(spark, place):
+    landing, target = place
+    land(spark, landing, "new", [line(F2, 2, 1, 1, 10.0)])
+    jobs.upsert_sales_lines(spark, landing, target)
+    land(spark, landing, "old", [line(F1, 2, 2, 1, 5.0)])
+    fs, folder = sinks.filesystem(spark, f"{landing}/old")
+    for status in fs.listStatus(folder):
+        fs.setTimes(status.getPath(), 1_400_000_000_000, -1)
+    assert jobs.upsert_sales_lines(spark, landing, target).count() == 2
+
+
+@pytest.mark.parametrize("files", [1, 8])
+def test_watermarked_totals_do_not_depend_on_the_number_of_files(spark, place, files):
+    landing, target = place
+    may = "extracts/201705/SALESDATA_201705_000-1.xls"
+    rows = [line(may, k, k, 1, 1.0, 1, D(2017, 3 + k % 2, 1 + k % 28)) for k in range(400)]
+    batch_of(spark, *rows).repartition(files).write.parquet(f"{landing}/may")
+    totals = jobs.stream_monthly_revenue_watermarked(spark, landing, target, 1).collect()
+    assert {(r.month, r.revenue, r.closed) for r in totals} == {(3, 200.0, False), (4, 200.0, False)}
+
+
+def test_open_months_accept_lines_and_closed_months_do_not(spark, place):
+    landing, target = place
+    july, october = D(2017, 7, 3), "extracts/201710/SALESDATA_201710_000-1.xls"
+    september = "extracts/201709/SALESDATA_201709_000-1.xls"
+    land(spark, landing, "9", [line(september, 1, 1, 1, 1.0, 1, july)])
+    assert [r.closed for r in jobs.stream_monthly_revenue_watermarked(spark, landing, target).collect()] == [False]
+    land(spark, landing, "9b", [line(september, 2, 2, 1, 2.0, 1, july)])
+    land(spark, landing, "10", [line(october, 1, 3, 1, 4.0, 1, july), line(october, 2, 3, 2, 8.0, 1, D(2017, 8, 1))])
+    found = {r.month: (r.revenue, r.closed) for r in jobs.stream_monthly_revenue_watermarked(spark, landing, target).collect()}
+    assert found == {7: (3.0, True), 8: (8.0, False)}
+
+
+def test_batch_of_repeats_and_cut_off_first_write_do_not_stop_the_stream(spark, place):
+    landing, target = place
+    fs, cut_off = sinks.filesystem(spark, f"{target}/rows/batch=0/_temporary")
+    fs.mkdirs(cut_off)
+    land(spark, landing, "a", [line(F1, 2, 1, 1, 10.0)])
+    jobs.stream_monthly_revenue(spark, landing, target)
+    land(spark, landing, "b", [line(F1, 2, 1, 1, 10.0)])
+    jobs.stream_monthly_revenue(spark, landing, target)
+    land(spark, landing, "c", [line(F2, 2, 2, 1, 5.0)])
+    assert [r.revenue for r in jobs.stream_monthly_revenue(spark, landing, target).collect()] == [15.0]
