@@ -32,12 +32,6 @@ def nan_to_null(c: str | Column) -> Column:
     return F.nanvl(col(c), F.lit(None).cast("double"))
 
 
-def is_missing_number(c: str | Column) -> Column:
-    """True for null or NaN."""
-    c = col(c)
-    return c.isNull() | F.isnan(c)
-
-
 def is_finite(c: str | Column) -> Column:
     """True for a value that is neither null, NaN nor infinite."""
     c = col(c).cast("double")

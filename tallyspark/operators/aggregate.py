@@ -15,7 +15,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.columns import MONEY, money_sum, pct
+from tallyspark.functions.columns import money_sum, pct
 
 # Output name of each summed measure and the sales column it sums.
 MEASURES = {
@@ -51,7 +51,7 @@ def combine_sums(partials: DataFrame, keys: Iterable[str], measures: Iterable[st
         elif m == "lines":
             aggs.append(F.sum(m).cast("long").alias(m))
         else:
-            aggs.append(F.sum(F.col(m).cast(MONEY)).alias(m))
+            aggs.append(F.sum(m).alias(m))
     return partials.groupBy(*keys).agg(*aggs, *extra)
 
 

@@ -7,6 +7,7 @@ the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,12 +22,37 @@ def column_median(df: DataFrame, column: str, years: Iterable[int] | None = None
     """One row holding the exact median of ``column`` over the given years.
 
     The middle value, or the mean of the two middle values; null when no
-    value exists. Spark's exact percentile keeps one counter per distinct
-    value, combined map-side, so its memory follows the number of distinct
-    amounts, not the number of rows.
+    value exists. Values are counted per whole unit first; only the units
+    that hold a middle value are then looked into.
     """
     rows = df if years is None else df.where(F.col("year").isin(list(years)))
-    return rows.agg(F.median(F.col(column).cast("double")).alias(alias or f"median_{column}"))
+    values = rows.select(F.col(column).cast("double").alias("value")).where(F.col("value").isNotNull())
+    values = values.withColumn("unit", F.floor("value"))
+    units = _middle(values.groupBy("unit").agg(F.count("*").alias("rows")), "unit")
+    inside = values.join(F.broadcast(units.select("unit", "below", "total")), "unit")  # two units at most
+    counts = inside.groupBy("value").agg(F.count("*").alias("rows"), F.min("below").alias("below"), F.min("total").alias("total"))
+    first = F.min("below").over(Window.partitionBy())
+    middle = _middle(counts.select("value", "rows", "total", first.alias("start")), "value")
+    # A value that covers both middle places counts for both.
+    return middle.agg((F.sum(F.col("value") * F.col("places")) / F.sum("places")).alias(alias or f"median_{column}"))
+
+
+def _middle(counts: DataFrame, order: str) -> DataFrame:
+    """The one or two rows of ``counts`` that hold the middle places of all counted rows.
+
+    ``total`` and ``start``, the rows before the first count, are taken from
+    ``counts`` if it has them. Adds ``below``, the rows before each, and
+    ``places``, how many of the two middle places it holds.
+    """
+    everything, running = Window.partitionBy(), Window.orderBy(order)
+    total = F.col("total") if "total" in counts.columns else F.sum("rows").over(everything)
+    start = F.col("start") if "start" in counts.columns else F.lit(0)
+    ranked = counts.withColumn("total", total).withColumn("below", start + F.sum("rows").over(running) - F.col("rows"))
+    places = F.lit(0)
+    for shift in (1, 2):
+        place = F.floor((F.col("total") + shift) / 2)
+        places = places + ((F.col("below") < place) & (place <= F.col("below") + F.col("rows"))).cast("int")
+    return ranked.withColumn("places", places).where("places > 0")
 
 
 def impute_median(df: DataFrame, column: str, median: DataFrame, years: Iterable[int] | None = None) -> DataFrame:
@@ -64,15 +90,25 @@ def column_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def impute_mode(df: DataFrame, modes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill null cells of each column with its fitted mode."""
-    fills = {}
-    for c in columns:
-        value = modes.where(F.col("column_name") == c).select("mode_value").scalar()
-        fills[c] = F.coalesce(F.col(c), value.cast(df.schema[c].dataType))
-    return df.withColumns(fills)
+    found = modes.agg(F.struct(*[
+        F.max(F.when(F.col("column_name") == c, F.col("mode_value"))).alias(c) for c in columns
+    ]).alias("modes")).scalar()
+    return df.withColumns({c: F.coalesce(F.col(c), found[c].cast(df.schema[c].dataType)) for c in columns})
 
 
 # --- weighted random sample -------------------------------------------------
 
+def irrational_steps(count: int) -> list[float]:
+    """Square roots of the first ``count`` primes, none a ratio of the others."""
+    primes: list[int] = []
+    number = 2
+    while len(primes) < count:
+        if all(number % p for p in primes):
+            primes.append(number)
+        number += 1
+    return [math.sqrt(p) for p in primes]
+
+
 DEFAULT_BUCKETS = 4096
 
 
@@ -155,10 +191,11 @@ def impute_random_sample(
     """Fill null cells of ``columns`` in the given years with values drawn from that year's pool.
 
     A value is chosen with probability proportional to its count. The draw
-    for a row and column is a 64-bit hash of (column, year, row seed) taken
-    modulo the pool size, so it depends only on the row's year and seed
-    terms: equal rows get equal fills whatever the partitioning, and the
-    columns are drawn independently. A year without values leaves nulls.
+    for a row and column is the fraction of the row's seed times an irrational
+    number, one per column, so it depends only on the row's seed terms: equal
+    rows get equal fills whatever the partitioning. Such fractions lie evenly
+    between 0 and 1 even for few different seeds, where hashes would clump.
+    A year without values leaves nulls.
 
     Only rows that need a fill go through the joins; the rest pass by. The
     pool-size table has one row per (year, column) and is broadcast.
@@ -176,7 +213,7 @@ def impute_random_sample(
     passing = df.where(~needs_fill)
     pending = df.where(needs_fill).withColumn("__seed", row_seed(seed_terms))
 
-    for c in columns:
+    for c, step in zip(columns, irrational_steps(len(columns))):
         size = sizes.where(F.col("column_name") == c).select(
             F.col("year").alias("__y"), F.col("pool_size").alias("__n"), F.col("width").alias("__w")
         )
@@ -188,7 +225,8 @@ def impute_random_sample(
             F.col("value").alias("__value"),
         )
         pending = pending.join(F.broadcast(size), F.col("year") == F.col("__y"), "left").withColumn(
-            "__draw", F.pmod(F.xxhash64(F.lit(c), F.col("year"), F.col("__seed")), F.col("__n"))
+            "__draw",
+            F.least(F.floor(F.pmod(F.col("__seed") * F.lit(step), F.lit(1.0)) * F.col("__n")), F.col("__n") - 1),
         ).withColumn("__bucket", F.floor(F.col("__draw") / F.col("__w")))
         pending = pending.join(
             pool,

@@ -95,7 +95,7 @@ def key_metrics_overall(spark: SparkSession, root: str) -> DataFrame:
     lines = unique_lines(spark, root, "cust_key", *MEASURES_SRC)
     per_customer = partial_sums(lines, ["cust_key"])
     out = per_customer.agg(
-        *[F.sum(F.col(m).cast(MONEY)).alias(m) for m in MONEY_OUT],
+        *[F.sum(m).alias(m) for m in MONEY_OUT],
         F.sum("quantity").cast("long").alias("quantity"),
         F.sum("lines").cast("long").alias("lines"),
         F.count("cust_key").cast("long").alias("customers"),
@@ -301,7 +301,9 @@ def attribute_correlations(spark: SparkSession, root: str) -> DataFrame:
             both = is_finite(a) & is_finite(b)
             tag = f"{a}__{b}"
             aggs.append(F.count(F.when(both, 1)).alias(f"n__{tag}"))
-            aggs.append(F.corr(F.when(both, F.col(a)), F.when(both, F.col(b))).alias(f"r__{tag}"))
+            x, y = F.when(both, F.col(a)), F.when(both, F.col(b))
+            spread = F.stddev_pop(x) * F.stddev_pop(y)
+            aggs.append(F.try_divide(F.covar_pop(x, y), spread).alias(f"r__{tag}"))
             pairs.append((a, b, tag))
     wide = values.agg(*aggs)
     rows = [

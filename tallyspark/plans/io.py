@@ -7,7 +7,7 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, Strin
 
 from tallyspark.operators.prepare import PREPARED_COLUMNS
 from tallyspark.plans.common import prepared
-from tallyspark.session import stage_path
+from tallyspark.session import stage_path, workspace
 from tallyspark.sources import files, tables
 
 # Types of the prepared sales columns, used to read the exported CSV back.
@@ -39,8 +39,11 @@ def check_source_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_sales(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Read the raw sales under the declared schema, NaN as null, and write the typed table."""
-    target = target or stage_path(spark, "sales-typed")
+    """Read the raw sales under the declared schema, NaN as null, and write the typed table.
+
+    Each run replaces the table of the run before.
+    """
+    target = target or f"{workspace(spark)}/sales-typed"
     return files.ingest(spark, tables.table_path(root, "salesdata"), target, "salesdata")
 
 

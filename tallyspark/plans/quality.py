@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tallyspark.functions.columns import BLANKS, MONEY, money_sum, nan_to_null
 from tallyspark.operators.enrich import gps_latest
@@ -163,32 +163,37 @@ def tag_status(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def write_validated(tagged: DataFrame, folder: str) -> tuple[str, str]:
-    """Write valid rows to ``folder/clean`` and the others, with their status, to ``folder/quarantine``.
+    """Write valid rows to one table and the others, with their status, to a quarantine table.
 
-    The tagged rows are written once, partitioned by status, so one pass over
-    the sales table feeds both tables; the clean table is the ``valid``
-    partition and the quarantine table all others.
+    One pass over the sales table feeds both tables; neither holds a row of the other.
     """
-    tagged.write.mode("overwrite").partitionBy("status").parquet(f"{folder}/validated")
-    return f"{folder}/validated/status=valid", f"{folder}/validated"
+    kind = F.when(F.col("status") == "valid", "clean").otherwise("quarantine")
+    tagged.withColumn("table", kind).write.mode("overwrite").partitionBy("table").parquet(folder)
+    return f"{folder}/table=clean", f"{folder}/table=quarantine"
 
 
 def validate_sales_rows(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Tag, write the clean and quarantine tables, and return each row's status."""
     folder = folder or stage_path(spark, "validate_sales_rows")
     tagged = tag_status(tables.sales(spark, root), tables.customers(spark, root))
-    _, both = write_validated(tagged, folder)
-    return spark.read.parquet(both).select("source_file", "row_no", "status")
+    write_validated(tagged, folder)
+    return _validated(spark, folder).select("source_file", "row_no", "status")
+
+
+def _validated(spark: SparkSession, folder: str) -> DataFrame:
+    """Both tables, read with their declared columns, as either may be empty."""
+    schema = StructType([*tables.SALES_SCHEMA.fields, StructField("status", StringType()), StructField("table", StringType())])
+    return spark.read.schema(schema).parquet(folder)
 
 
 def clean_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The clean table written by ``validate_sales_rows``."""
-    return spark.read.parquet(f"{folder}/validated/status=valid")
+    return _validated(spark, folder).where(F.col("table") == "clean").drop("table")
 
 
 def quarantined_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine table written by ``validate_sales_rows``: every row that failed, with its status."""
-    return spark.read.parquet(f"{folder}/validated").where(F.col("status") != "valid")
+    return _validated(spark, folder).where(F.col("table") == "quarantine").drop("table")
 
 
 # --- late deliveries --------------------------------------------------------

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from tallyspark.operators import report as rp
-from tallyspark.session import stage_path, workspace
+from tallyspark.session import discard_staged, stage_path, workspace
 from tallyspark.sources import files, tables
 
 REPORT_KEY = "sales-report"
@@ -62,7 +62,8 @@ def publish_report(
     """
     files.check_format(file_format)
     target = target or report_target(spark)
-    path = files.publish(build_report(spark, root), target, key, file_format)
+    with discard_staged(spark):
+        path = files.publish(build_report(spark, root), target, key, file_format)
     return files.read_csv(spark, path, REPORT_SCHEMA)
 
 
@@ -150,3 +151,24 @@ def monthly_kpis(report: DataFrame) -> DataFrame:
 def report_monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Publish the report, then compute the dashboard KPIs from the published files."""
     return monthly_kpis(publish_report(spark, root, stage_path(spark, "kpi-report")))
+
+
+def compare_reports(refreshed: DataFrame, batch: DataFrame) -> DataFrame:
+    """Per month, the rows of both reports and those without an equal partner in the other.
+
+    Rows are equal when all columns are, numbers to 6 decimals; each pairs at most once.
+    """
+    def counted(report: DataFrame, side: str) -> DataFrame:
+        kinds = dict(report.dtypes)
+        columns = [F.round(F.col(f"`{c}`"), 6).alias(c) if kinds[c] == "double" else F.col(f"`{c}`") for c in report.columns]
+        other = "batch" if side == "refreshed" else "refreshed"
+        return report.select(*columns, F.lit(1).alias(side), F.lit(0).alias(other))
+
+    both = counted(refreshed, "refreshed").unionByName(counted(batch, "batch"))
+    rows = both.groupBy(*[F.col(f"`{c}`") for c in batch.columns]).agg(F.sum("refreshed").alias("r"), F.sum("batch").alias("b"))
+    return rows.groupBy(F.col("Datekey").alias("datekey")).agg(
+        F.sum("r").alias("refreshed_rows"),
+        F.sum("b").alias("batch_rows"),
+        F.sum(F.greatest(F.col("r") - F.col("b"), F.lit(0))).alias("only_refreshed"),
+        F.sum(F.greatest(F.col("b") - F.col("r"), F.lit(0))).alias("only_batch"),
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.columns import money_sum, money_total, money_total_or_zero, pct
+from tallyspark.functions.columns import money_sum, money_total, pct
 from tallyspark.operators.backfill import backfill_gap_months
 from tallyspark.plans.common import dated_lines, prepared
 
@@ -48,31 +48,31 @@ def trend_by_year_month_backfilled(spark: SparkSession, root: str) -> DataFrame:
     return _trend(real.unionByName(synthetic), "year", "month")
 
 
-def _year_and_month_sets(df: DataFrame, *aggs) -> DataFrame:
-    """Per (year, month) and per year (month null), in one pass over the lines."""
-    return df.groupingSets([["year", "month"], ["year"]], "year", "month").agg(*aggs)
+def _year_and_month_sums(df: DataFrame, **sums: str) -> DataFrame:
+    """Sums of columns per (year, month) and per year (month null), as ``name=column``.
+
+    Lines are summed to months first; only months are summed to years.
+    """
+    monthly = df.groupBy("year", "month").agg(
+        *[(F.sum(c) if c == "sales_quantity" else money_sum(c)).alias(name) for name, c in sums.items()]
+    )
+    both = monthly.groupingSets([["year", "month"], ["year"]], "year", "month")
+    return both.agg(*[F.sum(name).cast("long" if c == "sales_quantity" else "double").alias(name) for name, c in sums.items()])
 
 
 def kpi_quantity(spark: SparkSession, root: str) -> DataFrame:
     """Units sold per month of each year, plus one total row per year."""
-    return _year_and_month_sets(
-        dated_lines(spark, root, "sales_quantity"),
-        F.sum("sales_quantity").cast("long").alias("sales_quantity"),
-    )
+    return _year_and_month_sums(dated_lines(spark, root, "sales_quantity"), sales_quantity="sales_quantity")
 
 
 def kpi_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per month of each year, plus one total row per year."""
-    return _year_and_month_sets(
-        dated_lines(spark, root, "sales_amount"), money_total("sales_amount").alias("revenue")
-    )
+    return _year_and_month_sums(dated_lines(spark, root, "sales_amount"), revenue="sales_amount")
 
 
 def kpi_cogs(spark: SparkSession, root: str) -> DataFrame:
     """Cost of goods sold per month of each year, plus one total row per year."""
-    return _year_and_month_sets(
-        dated_lines(spark, root, "sales_cost_amount"), money_total("sales_cost_amount").alias("cogs")
-    )
+    return _year_and_month_sums(dated_lines(spark, root, "sales_cost_amount"), cogs="sales_cost_amount")
 
 
 def kpi_profit_margin(spark: SparkSession, root: str) -> DataFrame:
@@ -80,11 +80,7 @@ def kpi_profit_margin(spark: SparkSession, root: str) -> DataFrame:
     lines = dated_lines(spark, root, "sales_amount", "sales_margin_amount").where(
         F.col("sales_amount").isNotNull() & F.col("sales_margin_amount").isNotNull()
     )
-    return _year_and_month_sets(
-        lines,
-        money_total("sales_amount").alias("revenue"),
-        money_total("sales_margin_amount").alias("profit"),
-    ).withColumn("margin_pct", pct(F.col("profit"), F.col("revenue")))
+    return _year_and_month_sums(lines, revenue="sales_amount", profit="sales_margin_amount").withColumn("margin_pct", pct(F.col("profit"), F.col("revenue")))
 
 
 def monthly_revenue_yoy(spark: SparkSession, root: str) -> DataFrame:

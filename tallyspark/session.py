@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,12 +55,13 @@ def workspace(spark: SparkSession) -> str:
 
     This is the cluster's checkpoint folder (``spark.checkpoint.dir``), so
     every executor can read what another wrote, and it survives the loss of
-    an executor. Without one, the SQL warehouse folder is used.
+    an executor. In local mode, where there is one machine, it may be unset,
+    and the SQL warehouse folder is used.
     """
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/") + "/tallyspark"
 
@@ -68,6 +71,26 @@ def stage_path(spark: SparkSession, name: str) -> str:
     return f"{workspace(spark)}/stage/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Folders that materialize() made inside each open discard_staged() block.
+_open_blocks: list[list[str]] = []
+
+
+@contextmanager
+def discard_staged(spark: SparkSession) -> Iterator[None]:
+    """Delete what ``materialize`` stages inside the block when the block ends.
+
+    For jobs that write their result inside the block; nothing that is still
+    to be computed may read the staged tables afterwards.
+    """
+    _open_blocks.append([])
+    try:
+        yield
+    finally:
+        for folder in _open_blocks.pop():
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df, name: str):
     """Write ``df`` as Parquet to a fresh staging folder and read it back.
 
@@ -77,5 +100,7 @@ def materialize(df, name: str):
     """
     spark = df.sparkSession
     path = stage_path(spark, name)
+    if _open_blocks:
+        _open_blocks[-1].append(path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -63,17 +63,18 @@ def check_format(file_format: str) -> str:
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
     """Every object under ``root``, recursively, with its size and modification time.
 
-    No prefix or extension filter is applied. The listing is distributed: the
-    file index lists folders in parallel, and only paths and lengths are
-    read, never file bodies. Like every Spark file source, names starting
-    with ``_`` or ``.`` are hidden.
+    Nothing is filtered: empty objects and names starting with ``_`` or ``.``
+    are listed too. The file system pages through the listing; no object is
+    opened.
     """
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select(F.col("path"), F.col("length").alias("size"), F.col("modificationTime").alias("modified"))
-    )
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    rows = []
+    while found.hasNext():
+        status = found.next()
+        rows.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    listed = spark.createDataFrame(rows, "path string, size long, modified long")
+    return listed.withColumn("modified", F.timestamp_millis("modified"))
 
 
 def ingest(
@@ -96,8 +97,7 @@ def ingest(
     else:
         stored = spark.read.format(source_format).option("header", "true").load(source).columns
     tables.check_columns(table, stored)
-    reader = spark.read.schema(schema)
-    raw = reader.parquet(source) if source_format == "parquet" else reader.options(**READ_CSV_OPTIONS).csv(source)
+    raw = spark.read.schema(schema).parquet(source) if source_format == "parquet" else read_csv(spark, source, schema)
     nan_to_null_all(raw).write.mode("overwrite").parquet(target)
     return spark.read.schema(schema).parquet(target)
 
@@ -116,10 +116,19 @@ def write_csv(df: DataFrame, path: str, file_format: str = "csv", single_file: b
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read CSV written by ``write_csv``; without a schema, types are inferred."""
+    """Read CSV with a header row; without a schema, types are inferred.
+
+    A schema's columns are found by their name in the header, in any order;
+    one that the header lacks is null.
+    """
     reader = spark.read.options(**READ_CSV_OPTIONS)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    return reader.csv(path)
+    if schema is None:
+        return reader.option("inferSchema", "true").csv(path)
+    text = reader.csv(path)
+    return text.select(*[
+        (F.col(f"`{f.name}`") if f.name in text.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in schema.fields
+    ])
 
 
 def publish(df: DataFrame, target: str, key: str, file_format: str = "csv", single_file: bool = False) -> str:

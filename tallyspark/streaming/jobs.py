@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.columns import nan_to_null
 from tallyspark.operators import report as rp
 from tallyspark.plans.report import REPORT_SCHEMA
+from tallyspark.session import discard_staged
 from tallyspark.sources import files, tables
 from tallyspark.streaming import sinks
 from tallyspark.streaming.sources import sales_stream
@@ -177,10 +178,11 @@ def stream_report_refresh(
         raise FileNotFoundError(f"no extracts have arrived under {landing}")
     if newest != max(report_versions(spark, versions, key), default=None):
         sales = spark.read.schema(tables.SALES_SCHEMA).parquet(history).select(*SALES_COLUMNS)
-        report = rp.sales_report(
-            sales, dims["customers"], dims["addresses"], dims["regions"], dims["divisions"], dims["gps"]
-        )
-        files.publish(report, f"{versions}/{sinks.BATCH}={newest}", key)
+        with discard_staged(spark):
+            report = rp.sales_report(
+                sales, dims["customers"], dims["addresses"], dims["regions"], dims["divisions"], dims["gps"]
+            )
+            files.publish(report, f"{versions}/{sinks.BATCH}={newest}", key)
     return latest_report(spark, versions, key)
 
 

@@ -11,7 +11,7 @@ import os
 import pytest
 
 from sqlcompare import compare_with_sql
-from tallyspark.plans import analytics, enrichment, io, preparation, quality, trends
+from tallyspark.plans import analytics, enrichment, io, master, preparation, quality, trends
 
 CASES = [
     ("prepare_sales", preparation.prepare_sales, preparation.PREPARED_SALES_SQL),
@@ -63,6 +63,8 @@ CASES = [
     ("monthly_margin_by_region", analytics.monthly_margin_by_region, analytics.MONTHLY_MARGIN_BY_REGION_SQL),
     ("attribute_correlations", analytics.attribute_correlations, analytics.ATTRIBUTE_CORRELATIONS_SQL),
     ("sales_null_profile", quality.sales_null_profile, quality.SALES_NULL_PROFILE_SQL),
+    ("product_dimension", master.product_dimension, master.PRODUCT_DIMENSION_SQL),
+    ("customer_retention", master.customer_retention, master.CUSTOMER_RETENTION_SQL),
     ("orphan_sales_customers", quality.orphan_sales_customers, quality.ORPHAN_SALES_CUSTOMERS_SQL),
     ("customers_without_address", quality.customers_without_address, quality.CUSTOMERS_WITHOUT_ADDRESS_SQL),
     ("addresses_missing_coordinates", quality.addresses_missing_coordinates, quality.ADDRESSES_MISSING_COORDINATES_SQL),
