@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm import exact_dedup, language, packing, queries, simhash, toxicity
 from tallyspark.llm.rows import keep_rows, number_rows
-from tallyspark.session import materialize
+from tallyspark.session import discard_staged, stage_path
 
 # A document is toxic from this chance on.
 TOXIC_FROM = 0.5
@@ -60,5 +60,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; each works on the written result of the last."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        written = stage_path(spark, name)
+        with discard_staged(spark):
+            stage(spark, docs, sf_dir).write.parquet(written)
+        docs = spark.read.parquet(written)
     return docs
