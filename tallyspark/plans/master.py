@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,11 +13,17 @@ from tallyspark.plans.common import unique_lines
 PRODUCT_TEXTS = ("item", "item_class", "u_m")
 
 
-def product_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """One row per item number: usual name, class and unit, latest list price, first and last sale.
+def usual_values(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per item number, the most frequent value of each column; a tie goes to the first in code-point order."""
+    values = lines.unpivot("item_number", list(columns), "column", "value").where(~is_blank("value"))
+    counts = values.groupBy("item_number", "column", "value").agg(F.count("*").alias("lines"))
+    return counts.groupBy("item_number").agg(*[
+        F.min(F.when(F.col("column") == c, F.struct(-F.col("lines"), "value")))["value"].alias(c) for c in columns
+    ])
 
-    The usual value is the most frequent one; a tie goes to the first in code-point order.
-    """
+
+def product_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """One row per item number: usual name, class and unit, latest list price, first and last sale."""
     lines = unique_lines(spark, root, "item_number", *PRODUCT_TEXTS, "list_price", "date_key", where=~is_blank("item_number"))
     price_seen = F.struct("date_key", "source_file", "row_no")
     priced = F.col("date_key").isNotNull() & F.col("list_price").isNotNull()
@@ -24,11 +32,7 @@ def product_dimension(spark: SparkSession, root: str) -> DataFrame:
         F.min("date_key").alias("first_sold"),
         F.max("date_key").alias("last_sold"),
     )
-    values = lines.unpivot("item_number", list(PRODUCT_TEXTS), "column", "value").where(~is_blank("value"))
-    counts = values.groupBy("item_number", "column", "value").agg(F.count("*").alias("lines"))
-    usual = counts.groupBy("item_number").agg(*[
-        F.min(F.when(F.col("column") == c, F.struct(-F.col("lines"), "value")))["value"].alias(c) for c in PRODUCT_TEXTS
-    ])
+    usual = usual_values(lines, PRODUCT_TEXTS)
     return products.join(usual, "item_number", "left").select(
         "item_number", *PRODUCT_TEXTS, "list_price", "first_sold", "last_sold"
     )

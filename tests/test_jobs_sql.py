@@ -11,7 +11,7 @@ import os
 import pytest
 
 from sqlcompare import compare_with_sql
-from tallyspark.plans import analytics, enrichment, io, master, preparation, quality, trends
+from tallyspark.plans import analytics, demand, enrichment, io, master, preparation, quality, revenue, trends
 
 CASES = [
     ("prepare_sales", preparation.prepare_sales, preparation.PREPARED_SALES_SQL),
@@ -65,6 +65,10 @@ CASES = [
     ("sales_null_profile", quality.sales_null_profile, quality.SALES_NULL_PROFILE_SQL),
     ("product_dimension", master.product_dimension, master.PRODUCT_DIMENSION_SQL),
     ("customer_retention", master.customer_retention, master.CUSTOMER_RETENTION_SQL),
+    ("products_bought_together", demand.products_bought_together, demand.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    ("revenue_restatements", revenue.revenue_restatements, revenue.REVENUE_RESTATEMENTS_SQL),
+    ("revenue_change_drivers", revenue.revenue_change_drivers, revenue.REVENUE_CHANGE_DRIVERS_SQL),
+    ("report_coverage", revenue.report_coverage, revenue.REPORT_COVERAGE_SQL),
     ("orphan_sales_customers", quality.orphan_sales_customers, quality.ORPHAN_SALES_CUSTOMERS_SQL),
     ("customers_without_address", quality.customers_without_address, quality.CUSTOMERS_WITHOUT_ADDRESS_SQL),
     ("addresses_missing_coordinates", quality.addresses_missing_coordinates, quality.ADDRESSES_MISSING_COORDINATES_SQL),
