@@ -26,8 +26,16 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str) -> DataF
 
 
 def sampled(rows: DataFrame, most: int, id_col: str = "doc_id") -> DataFrame:
-    """At most ``most`` rows, spread evenly and the same on every run."""
-    return rows.orderBy(F.xxhash64(id_col), id_col).limit(most)
+    """At most ``most`` rows, those whose ids have the smallest hashes, so the same on every run.
+
+    The final sort is done by one task. Hashes are spread evenly, so the number of rows
+    tells which of them can't be among the smallest; those don't reach that task.
+    """
+    place = F.xxhash64(id_col)
+    share = (1.1 * most + 1_000) / max(rows.count(), 1)
+    if share < 1:
+        rows = rows.where(place < int(share * 2**64) - 2**63)
+    return rows.orderBy(place, id_col).limit(most)
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-2) -> np.ndarray:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.llm import language, neighbours, quality, queries, toxicity
+from tallyspark.llm.labelled import sampled
 
 SYLLABLES = {"aa": ["ka", "to", "mi", "re", "su"], "bb": ["bra", "gno", "vli", "zhu", "pte"]}
 INSULTS = ["flumph", "flumphen", "drozzle"]  # invented words that mark toxic rows of the test
@@ -70,6 +71,22 @@ def test_models_without_any_labels(corpus):
     assert {r.lang_pred for r in language.identify_language(documents, language.fit_language(documents, none)).collect()} == {language.UNKNOWN}
 
 
+@pytest.mark.parametrize("most", [1, 500, 40_000])
+def test_sample_holds_the_smallest_hashes(spark, most):
+    rows = spark.range(30_000).withColumnRenamed("id", "doc_id")
+    found = {r.doc_id for r in sampled(rows, most).collect()}
+    assert found == {r.doc_id for r in sorted(rows.withColumn("h", F.xxhash64("doc_id")).collect(), key=lambda r: r.h)[:most]}
+    assert sampled(rows.where("doc_id < 0"), most).count() == 0
+
+
+def test_most_frequent_grams_fit_the_model(spark):
+    counts = spark.range(1, 5_001).selectExpr("id as gram", "id div 2 as ordinary", "id - id div 2 as toxic")
+    kept = sorted(r.gram for r in toxicity.most_frequent(counts, 1_000).collect())
+    assert 700 < len(kept) <= 1_000 and kept == list(range(kept[0], 5_001))
+    assert toxicity.most_frequent(counts, 5_000).count() == 5_000
+    assert toxicity.most_frequent(counts.where("gram < 0"), 10).count() == 0
+
+
 def test_windows_cover_every_byte():
     data = np.arange(1, 201, dtype=np.uint8).repeat(9)
     offsets = np.array([0, 0, 3, 700, 1800])
