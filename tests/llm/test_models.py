@@ -54,6 +54,15 @@ def test_toxicity(corpus):
     assert scored.where("toxicity between 0 and 1").count() == documents.count()
 
 
+def test_toxicity_is_found_in_every_language(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    known = spark.read.parquet(f"{folder}/labels.parquet").join(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id")
+    held_out = queries.toxicity_scores(spark, folder).where("held_out").join(known, "doc_id")
+    shares = held_out.groupBy("lang", "toxic").agg(F.avg("predicted").alias("share")).where("toxic is not null").collect()
+    assert {r.lang for r in shares if r.toxic} == {"de", "en", "es", "fr"}
+    assert all(r.share > 0.7 if r.toxic else r.share < 0.03 for r in shares)
+
+
 def test_language(corpus):
     documents, _ = corpus
     found = language.identify_language(documents, language.fit_language(documents, F.col("doc_id") % 5 != 0)).collect()
