@@ -88,12 +88,25 @@ def test_sample_holds_the_smallest_hashes(spark, most):
     assert sampled(rows.where("doc_id < 0"), most).count() == 0
 
 
-def test_most_frequent_grams_fit_the_model(spark):
-    counts = spark.range(1, 5_001).selectExpr("id as gram", "id div 2 as ordinary", "id - id div 2 as toxic")
-    kept = sorted(r.gram for r in toxicity.most_frequent(counts, 1_000).collect())
-    assert 700 < len(kept) <= 1_000 and kept == list(range(kept[0], 5_001))
-    assert toxicity.most_frequent(counts, 5_000).count() == 5_000
-    assert toxicity.most_frequent(counts.where("gram < 0"), 10).count() == 0
+def test_toxicity_model_of_any_size_keeps_all_grams(corpus, monkeypatch):
+    documents, labels = corpus
+    parts = F.col("doc_id") % 5 > 1, F.col("doc_id") % 5 == 1
+    small = toxicity.fit_toxicity(documents, labels, *parts)
+    monkeypatch.setattr(toxicity, "SENT_GRAMS", 50)
+    large = toxicity.fit_toxicity(documents, labels, *parts)
+    assert small.sent is not None and large.sent is None
+    assert large.table.count() == small.table.count() > 50
+    assert np.allclose(large.scale, small.scale)
+    scores = [toxicity.score_toxicity(documents, model) for model in (small, large)]
+    assert scores[0].columns == scores[1].columns
+    small_rows, large_rows = (sorted(map(str, s.withColumn("toxicity", F.round("toxicity", 6)).collect())) for s in scores)
+    assert small_rows == large_rows
+
+
+def test_blocks_of_text_end_in_time(spark):
+    texts = spark.range(0, 60_000, 1, 2).selectExpr("id", "if(id % 3 = 0, null, repeat('x', 1000)) as text")
+    blocks = texts.groupBy(toxicity._block_numbers("text").alias("block")).agg(F.sum(F.length("text")).alias("size")).collect()
+    assert len(blocks) > 4 and all(r.size <= toxicity.BLOCK_BYTES for r in blocks)
 
 
 def test_windows_cover_every_byte():
