@@ -38,6 +38,28 @@ def sampled(rows: DataFrame, most: int, id_col: str = "doc_id") -> DataFrame:
     return rows.orderBy(place, id_col).limit(most)
 
 
+def sampled_evenly(rows: DataFrame, most: int, group: str, least: int, id_col: str = "doc_id") -> DataFrame:
+    """At most ``most`` rows, with as equal numbers from every value of ``group`` as there are.
+
+    A small group is taken whole, and the others share what it leaves. With so many groups
+    that they would get less than ``least`` rows each, ``most`` grows to ``least`` a group.
+    """
+    sizes = sorted((n, value) for value, n in rows.groupBy(group).count().collect())
+    left = most = max(most, least * len(sizes))
+    shares = []
+    for k, (size, value) in enumerate(sizes):
+        taken = min(size, left // (len(sizes) - k))
+        shares.append((value, taken / size, taken))
+        left -= taken
+    shares = rows.sparkSession.createDataFrame(shares, f"{group} string, __share double, __taken long")
+    # From 0 to 1, evenly spread; a group's rows up to its share are about as many as it gets.
+    place = F.xxhash64(id_col) / F.lit(2.0**64) + 0.5
+    order = F.when(F.col("__share") == 1, 0.0).otherwise(place / F.col("__share"))
+    near = rows.join(F.broadcast(shares), group).withColumn("__order", order)
+    near = near.where(F.col("__order") <= 1 + 5 / F.sqrt("__taken"))
+    return near.orderBy("__order", id_col).limit(most).select(rows.columns)
+
+
 def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-2) -> np.ndarray:
     """Weights and, last, the intercept of a logistic regression, by Newton steps."""
     inputs = np.column_stack([features, np.ones(len(features))])

@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm import words
-from tallyspark.llm.labelled import sampled
+from tallyspark.llm.labelled import sampled_evenly
 
 WINDOW = 256
 BYTE_VALUES = 8  # numbers that describe a byte
 WIDTHS = (2, 3, 4, 5)
 FILTERS = 8  # per width
-MAX_TRAINING_ROWS = 6_000
+# Rows to learn from in all, and of each language if there are very many languages.
+MAX_TRAINING_ROWS, LEAST_ROWS = 6_000, 30
 SAMPLE_CHARS = 1_000
 UNKNOWN = "und"
 _REACH = max(WIDTHS)
@@ -113,13 +114,15 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], steps:
 def fit_language(documents: DataFrame, training: Column, max_rows: int = MAX_TRAINING_ROWS) -> LanguageModel:
     """Learn from text and lang of at most ``max_rows`` rows for which ``training`` holds.
 
+    Every language has its own share of them, so that a rare one is learned as well; above
+    ``max_rows`` / LEAST_ROWS languages, there are LEAST_ROWS rows of each.
     Of each row, up to SAMPLE_CHARS characters from anywhere in the text are used.
     Without any row the model knows no language, and every prediction is ``UNKNOWN``.
     """
     first = F.pmod(F.xxhash64("doc_id", "lang"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1) + 1
     part = F.substring("text", first.cast("int"), F.lit(SAMPLE_CHARS))
     known = documents.where(training & F.col("lang").isNotNull() & (F.length("text") > 0))
-    rows = sampled(known.select("doc_id", "lang", part.alias("text")), max_rows).toArrow()
+    rows = sampled_evenly(known.select("doc_id", "lang", part.alias("text")), max_rows, "lang", LEAST_ROWS).toArrow()
     languages = sorted(set(rows["lang"].to_pylist()))
     if not languages:
         return LanguageModel([], *[np.zeros(0)] * 4)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.llm import language, neighbours, quality, queries, toxicity
-from tallyspark.llm.labelled import sampled
+from tallyspark.llm.labelled import sampled, sampled_evenly
 
 SYLLABLES = {"aa": ["ka", "to", "mi", "re", "su"], "bb": ["bra", "gno", "vli", "zhu", "pte"]}
 INSULTS = ["flumph", "flumphen", "drozzle"]  # invented words that mark toxic rows of the test
@@ -88,6 +88,27 @@ def test_sample_holds_the_smallest_hashes(spark, most):
     assert sampled(rows.where("doc_id < 0"), most).count() == 0
 
 
+def test_even_sample_holds_rare_groups(spark):
+    rows = spark.range(100_000).selectExpr("id as doc_id", "case when id < 5 then 'rare' when id < 2000 then 'some' else 'most' end as lang")
+    counts = {r[0]: r[1] for r in sampled_evenly(rows, 600, "lang", 30).groupBy("lang").count().collect()}
+    assert counts["rare"] == 5 and sum(counts.values()) == 600
+    assert abs(counts["some"] - counts["most"]) < 100
+    many = sampled_evenly(rows.withColumn("lang", F.expr("string(doc_id % 50)")), 100, "lang", 30)
+    assert many.count() == 1_500 and many.select("lang").distinct().count() == 50
+    assert sampled_evenly(rows.where("doc_id < 0"), 100, "lang", 30).count() == 0
+
+
+def test_rare_language_is_learned(spark, corpus):
+    texts = corpus[0].where("doc_id < 1200")
+    common = texts.where("lang = 'aa'").crossJoin(spark.range(40)).selectExpr("doc_id * 40 + id as doc_id", "text", "lang")
+    rare = texts.where("lang = 'bb'").selectExpr("doc_id + 1000000 as doc_id", "text", "lang")
+    documents = common.union(rare.where("doc_id % 20 = 0"))
+    model = language.fit_language(documents, F.lit(True), max_rows=60)
+    assert model.languages == ["aa", "bb"]
+    found = language.identify_language(rare, model)
+    assert found.where("lang_pred = 'bb'").count() > 0.9 * rare.count()
+
+
 def test_toxicity_model_of_any_size_keeps_all_grams(corpus, monkeypatch):
     documents, labels = corpus
     parts = F.col("doc_id") % 5 > 1, F.col("doc_id") % 5 == 1
