@@ -6,13 +6,20 @@ calls read and write local folders, HDFS or object stores.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyspark.operators.prepare import nan_to_null_all
+from tallyspark.session import stage_path
 from tallyspark.sources import tables
 
+# Objects of a listing that are held in memory at once.
+LISTED_AT_ONCE = 100_000
+
 # Formats the report can be published in.
 SUPPORTED_FORMATS = ("csv",)
 
@@ -65,16 +72,30 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
 
     Nothing is filtered: empty objects and names starting with ``_`` or ``.``
     are listed too. The file system pages through the listing; no object is
-    opened.
+    opened. The listing is staged block by block, so its length is not bound
+    by memory; only the files it is staged in are left out of it.
     """
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
-    rows = []
-    while found.hasNext():
-        status = found.next()
-        rows.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    listed = spark.createDataFrame(rows, "path string, size long, modified long")
-    return listed.withColumn("modified", F.timestamp_millis("modified"))
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    found = path.getFileSystem(conf).listFiles(path, True)
+    staged = stage_path(spark, "objects")
+    own_name = f"/{staged.rsplit('/', 1)[-1]}/"
+
+    def objects() -> Iterator[tuple[str, int, int]]:
+        while found.hasNext():
+            status = found.next()
+            name = status.getPath().toString()
+            if own_name not in name:
+                yield name, status.getLen(), status.getModificationTime()
+
+    listed, schema = objects(), "path string, size long, modified long"
+    block = list(islice(listed, LISTED_AT_ONCE))
+    while True:
+        spark.createDataFrame(block, schema).coalesce(1).write.mode("append").parquet(staged)
+        block = list(islice(listed, LISTED_AT_ONCE))
+        if not block:
+            break
+    return spark.read.schema(schema).parquet(staged).withColumn("modified", F.timestamp_millis("modified"))
 
 
 def ingest(

@@ -65,6 +65,17 @@ def test_every_object_is_listed(spark, tmp_path):
     assert found == {"a.csv": 1, "empty": 0, "_x": 2, ".y": 3, "z": 1}
 
 
+def test_long_listing_is_staged_in_blocks(spark, tmp_path, monkeypatch):
+    for k in range(7):
+        (tmp_path / f"{k}.csv").write_text("x" * k)
+    monkeypatch.setattr(files, "LISTED_AT_ONCE", 3)
+    listed = files.list_objects(spark, str(tmp_path))
+    assert len(listed.inputFiles()) == 3
+    assert sorted(r.size for r in listed.collect()) == list(range(7))
+    (tmp_path / "none").mkdir()
+    assert files.list_objects(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_quarantine_holds_only_failing_rows(spark, tmp_path):
     import datetime
 
