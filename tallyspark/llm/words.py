@@ -127,3 +127,17 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 def words_per_text(starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Number of words of each text of a slice."""
     return np.diff(np.searchsorted(starts, offsets))
+
+
+def spaced_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of each run of bytes without white space (space, \\t to \\r)."""
+    if not len(data):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    space = BYTE_CLASS[data] == SPACE
+    edge = np.empty(len(data), bool)
+    edge[0], edge[1:] = True, space[1:] != space[:-1]
+    edge[offsets[:-1][offsets[:-1] < len(data)]] = True
+    starts = np.flatnonzero(edge)
+    lengths = np.diff(starts, append=len(data))
+    word = ~space[starts]
+    return starts[word], lengths[word]
