@@ -25,6 +25,8 @@ from tallyspark.llm.vocabulary import WordEncoder
 # How byte-level encoders of this kind split text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 REMEMBERED_PAIRS = 500_000
+# Ids of one text that are turned into bytes at once.
+DECODED_IDS = 1 << 20
 
 
 def byte_letters() -> dict[str, int]:
@@ -158,14 +160,23 @@ def worker_model(definition: str) -> tuple[BytePairModel, WordEncoder, tuple[np.
 
 def decode_ids(ids: np.ndarray, counts: np.ndarray, spelling: tuple[np.ndarray, np.ndarray, np.ndarray]) -> Iterator[bytes]:
     """The UTF-8 text of each run of ids; broken characters become U+FFFD."""
+    if len(counts) == 1:
+        runs = [_letters(ids[k : k + DECODED_IDS], spelling)[0] for k in range(0, len(ids), DECODED_IDS)]
+        yield b"".join(runs).decode("utf-8", "replace").encode()
+        return
+    text, ends = _letters(ids, spelling)
+    borders = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])].tolist()
+    for first, last in zip(borders, borders[1:]):
+        yield text[first:last].decode("utf-8", "replace").encode()
+
+
+def _letters(ids: np.ndarray, spelling: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[bytes, np.ndarray]:
+    """The bytes of all ids in a row, and where each id's bytes end."""
     letters, firsts, lengths = spelling
     sizes = lengths[ids]
     ends = np.cumsum(sizes)
     total = int(ends[-1]) if len(ends) else 0
-    text = letters[np.repeat(firsts[ids] - ends + sizes, sizes) + np.arange(total)].tobytes()
-    borders = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])].tolist()
-    for first, last in zip(borders, borders[1:]):
-        yield text[first:last].decode("utf-8", "replace").encode()
+    return letters[np.repeat(firsts[ids] - ends + sizes, sizes) + np.arange(total)].tobytes(), ends
 
 
 def round_trip(documents: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

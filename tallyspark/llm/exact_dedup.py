@@ -48,8 +48,8 @@ def _name_blocks(texts: DataFrame) -> tuple[DataFrame, int]:
 def name_texts(texts: DataFrame) -> DataFrame:
     """Add ``level`` and ``name``, which are equal for equal texts alone.
 
-    ``texts`` has ``text`` without nulls; the result has its other columns and ROW. A
-    table without ROW gets row numbers.
+    ``texts`` has ``text`` without nulls and, if its rows are numbered, ROW; the result has
+    its other columns and ROW.
     """
     names, seed = _name_blocks(texts)
     keys = F.transform(_blocks(F.col("text")), lambda block: F.struct(*_keys(block, seed)))
@@ -75,16 +75,16 @@ def name_texts(texts: DataFrame) -> DataFrame:
     return rows.drop("keys").join(reduce(DataFrame.union, done), ROW)
 
 
-def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
     """Find documents with identical texts; the one with the largest id stays.
 
     Returns one row per document: doc_id, keep_id (the id that stays), group_size, kept,
-    text_sha256, and ROW, the row's number, taken from the input if it has one. Null texts
+    text_sha256, and ROW, the row's number, taken from ``row_col`` if that is given. Null texts
     count as empty; a null id is smaller than any other; of rows that share the largest id
     and the text, one stays. Other columns are ignored.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    own = [ROW] if ROW in documents.columns else []
+    own = [F.col(row_col).alias(ROW)] if row_col else []
     texts = documents.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.sha2(text, 256).alias("text_sha256"), *own)
     named = materialize(name_texts(texts), "text-names")
     last = F.max(F.struct("doc_id", ROW)).alias("last")

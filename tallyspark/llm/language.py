@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,9 @@ WIDTHS = (2, 3, 4, 5)
 FILTERS = 8  # per width
 # Rows to learn from in all, and of each language if there are very many languages.
 MAX_TRAINING_ROWS, LEAST_ROWS = 6_000, 30
-SAMPLE_CHARS = 1_000
+# Passages to learn from in each row, as long as a window, from anywhere in its text.
+PASSAGES = 8
+WINDOWS_AT_ONCE = 4096
 UNKNOWN = "und"
 _REACH = max(WIDTHS)
 _PLACES = WINDOW - _REACH + 1
@@ -32,8 +35,8 @@ class LanguageModel(NamedTuple):
     output: np.ndarray  # filters + 1 x languages
 
 
-def text_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of fixed-length windows that cover all texts, and the text of each window.
+def text_windows(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bytes of fixed-length windows that cover all texts, and the text of each window, in blocks.
 
     Windows overlap by the widest filter, so that no sequence falls between two; the
     last window of a text is filled up with zeros.
@@ -42,9 +45,13 @@ def text_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     counts = np.maximum(-(-(sizes - _REACH + 1) // _PLACES), 1)
     text = np.repeat(np.arange(len(sizes)), counts)
     number = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
-    at = (offsets[text] + number * _PLACES)[:, None] + np.arange(WINDOW)
-    padded = np.append(data, np.zeros(1, np.uint8))
-    return padded[np.where(at < offsets[text + 1][:, None], at, len(data))], text
+    for first in range(0, len(text), WINDOWS_AT_ONCE):
+        rows = slice(first, first + WINDOWS_AT_ONCE)
+        at = (offsets[text[rows]] + number[rows] * _PLACES)[:, None] + np.arange(WINDOW)
+        inside = at < offsets[text[rows] + 1][:, None]
+        windows = np.zeros(at.shape, np.uint8)
+        windows[inside] = data[at[inside]]
+        yield windows, text[rows]
 
 
 def _patches(model: LanguageModel, windows: np.ndarray) -> np.ndarray:
@@ -116,38 +123,46 @@ def fit_language(documents: DataFrame, training: Column, max_rows: int = MAX_TRA
 
     Every language has its own share of them, so that a rare one is learned as well; above
     ``max_rows`` / LEAST_ROWS languages, there are LEAST_ROWS rows of each.
-    Of each row, up to SAMPLE_CHARS characters from anywhere in the text are used.
-    Without any row the model knows no language, and every prediction is ``UNKNOWN``.
+    Training draws windows at random; each row offers PASSAGES of them, from anywhere in its
+    text. Without any row the model knows no language, and every prediction is ``UNKNOWN``.
     """
-    first = F.pmod(F.xxhash64("doc_id", "lang"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1) + 1
-    part = F.substring("text", first.cast("int"), F.lit(SAMPLE_CHARS))
+    places = F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1
+    firsts = F.array_distinct(F.array(*(F.pmod(F.xxhash64("doc_id", "lang", F.lit(k)), places).cast("int") + 1 for k in range(PASSAGES))))
+    passages = F.transform(firsts, lambda first: F.substring("text", first, F.lit(WINDOW)))
     known = documents.where(training & F.col("lang").isNotNull() & (F.length("text") > 0))
-    rows = sampled_evenly(known.select("doc_id", "lang", part.alias("text")), max_rows, "lang", LEAST_ROWS).toArrow()
+    rows = sampled_evenly(known.select("doc_id", "lang", passages.alias("text")), max_rows, "lang", LEAST_ROWS)
+    rows = rows.select("lang", F.explode("text").alias("text")).toArrow()
     languages = sorted(set(rows["lang"].to_pylist()))
     if not languages:
         return LanguageModel([], *[np.zeros(0)] * 4)
-    number = np.array([languages.index(lang) for lang in rows["lang"].to_pylist()])
+    number = np.searchsorted(languages, rows["lang"].to_pylist())
     windows, labels = [], []
     for row, data, offsets in words.text_slices(rows["text"]):
-        cut, text = text_windows(data, offsets)
-        windows.append(cut)
-        labels.append(number[row + text])
+        for cut, text in text_windows(data, offsets):
+            windows.append(cut)
+            labels.append(number[row + text])
     return train(np.concatenate(windows), np.concatenate(labels), languages)
 
 
+def _has_letter(data: np.ndarray, size: int = 1 << 20) -> bool:
+    """Whether there is a letter of any script. Runs overlap, so that each letter is whole in one."""
+    runs = (data[k : k + size + 4].tobytes().decode("utf-8", "ignore") for k in range(0, len(data), size))
+    return any(any(map(str.isalpha, run)) for run in runs)
+
+
 def predict(model: LanguageModel, column: pa.Array) -> tuple[list[str], np.ndarray]:
     """Language and its chance for each text, from the mean over all of its windows."""
     names, chances = [], []
     for first, data, offsets in words.text_slices(column):
-        windows, text = text_windows(data, offsets)
-        found = [_chances(model, _pooled(model, windows[k : k + 32])[0].max(axis=1)) for k in range(0, len(windows), 32)]
-        starts = np.searchsorted(text, np.arange(len(offsets) - 1))
-        total = np.add.reduceat(np.concatenate(found), starts)
+        total, letters = np.zeros((len(offsets) - 1, len(model.languages))), np.zeros(len(offsets) - 1, bool)
+        for windows, text in text_windows(data, offsets):
+            found = [_chances(model, _pooled(model, windows[k : k + 32])[0].max(axis=1)) for k in range(0, len(windows), 32)]
+            np.add.at(total, text, np.concatenate(found))
+            letters[text[(words.BYTE_CLASS[windows] == words.LETTER).any(axis=1)]] = True
         total /= total.sum(axis=1, keepdims=True)
         best = total.argmax(axis=1)
-        letters = np.add.reduceat(np.append(words.BYTE_CLASS[data] == words.LETTER, False), offsets[:-1]) * (np.diff(offsets) > 0)
         for row, (language, letter) in enumerate(zip(best.tolist(), letters.tolist())):
-            sure = letter or any(map(str.isalpha, data[offsets[row] : offsets[row + 1]].tobytes().decode("utf-8", "replace")))
+            sure = letter or _has_letter(data[offsets[row] : offsets[row + 1]])
             names.append(model.languages[language] if sure else UNKNOWN)
             chances.append(total[row, language] if sure else 0.0)
     return names, np.array(chances, np.float64)

@@ -37,6 +37,8 @@ def best_of_cell(
     """Query id, and ids and inner products of its ``count`` nearest vectors, nearest first."""
     q_small, q_scale, q_norm, q_rest = quantise(queries)
     small, scale, norm, rest = quantise(vectors)
+    # Products of 8-bit numbers are exact in 32-bit floats as long as their sum is below 2^24.
+    kind = np.float32 if 127 * 127 * vectors.shape[1] < 1 << 24 else np.float64
     for first in range(0, len(queries), TILE_QUERIES):
         rows = slice(first, first + TILE_QUERIES)
         own = query_ids[rows]
@@ -45,8 +47,7 @@ def best_of_cell(
         highs = []
         for at in range(0, len(vectors), TILE_CANDIDATES):
             tile = slice(at, at + TILE_CANDIDATES)
-            # Products of 8-bit numbers are exact in 32-bit floats up to 1,000 dimensions.
-            product = q_small[rows].astype(np.float32) @ small[tile].T.astype(np.float32)
+            product = q_small[rows].astype(kind) @ small[tile].T.astype(kind)
             about = product * q_scale[rows, None] * scale[tile]
             error = q_rest[rows, None] * (norm[tile] + rest[tile]) + q_norm[rows, None] * rest[tile]
             error += 1e-9 * (q_norm[rows, None] + q_rest[rows, None]) * (norm[tile] + rest[tile])
@@ -79,8 +80,8 @@ def nearest_neighbours(
     Returns query_id, rank (from 1), vec_id, score; ties go to the smaller id, and rows
     with a query's own id are no candidates for it. Null, zero and non-finite vectors and
     rows without an id take no part; vectors must have one length. Other columns are
-    ignored. A repeated row counts as often as it occurs among the candidates; repeated
-    query ids are answered from their vectors together.
+    ignored. A repeated row counts as often as it occurs among the candidates, but once
+    among the queries; a query id with several vectors is answered from them together.
     """
     sides = []
     for table in (queries, vectors):
@@ -89,6 +90,7 @@ def nearest_neighbours(
         side = table.select(F.col(id_col).cast("long").alias("id"), values.alias("vector"))
         side = side.where(F.col("id").isNotNull() & F.coalesce(sound & F.exists(values, lambda x: x != 0), F.lit(False)))
         sides.append(side)
+    sides[0] = sides[0].distinct()
     asked, offered = queries.count(), vectors.count()
     stripes = [asked // QUERY_STRIPE + 1, max(offered // CANDIDATE_STRIPE + 1, min(offered // LEAST_STRIPE + 1, LEAST_STRIPES))]
     across = F.explode(F.sequence(F.lit(0), F.lit(stripes[1] - 1)))

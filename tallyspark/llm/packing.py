@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from tallyspark.llm.vocabulary import tokenizer_encoder
 from tallyspark.session import materialize
 
-SIZE_GROUPS = 32
+# Few groups suit many pieces of alike length, many groups suit few short pieces; the plan with
+# the fewest sequences counts.
+SIZE_GROUPS = (32, 128, 512)
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
 PIECE_NAMES = [field.split()[0] for field in PIECE_SCHEMA.split(", ")]
 PIECE_TYPES = [pa.int32() if field.endswith("int") else pa.int64() for field in PIECE_SCHEMA.split(", ")]
@@ -34,12 +36,14 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> np.ndarray:
     Returns rows (length, first piece, pieces, first sequence, offset): pieces of one
     length, numbered from 0, go one each into as many consecutive sequences.
     """
-    return _Plan(np.asarray(counts, np.int64), capacity).places()
+    plans = [_Plan(np.asarray(counts, np.int64), capacity, groups) for groups in SIZE_GROUPS]
+    places = [plan.places() for plan in plans]
+    return min(zip(plans, places), key=lambda pair: pair[0].sequences)[1]
 
 
 class _Plan:
-    def __init__(self, counts: np.ndarray, capacity: int):
-        self.left, self.capacity = counts.copy(), capacity
+    def __init__(self, counts: np.ndarray, capacity: int, size_groups: int):
+        self.left, self.capacity, self.size_groups = counts.copy(), capacity, size_groups
         self.taken = np.zeros(capacity + 1, np.int64)
         self.sequences = 0
         self.rows: list[tuple[int, int, int, int, int]] = []
@@ -67,8 +71,8 @@ class _Plan:
         lengths = np.arange(self.capacity, small, -1)
         before = np.cumsum(self.left[lengths]) - self.left[lengths]
         total = int(self.left[lengths].sum())
-        group = np.minimum(before * SIZE_GROUPS // max(total, 1), SIZE_GROUPS - 1)
-        groups = [lengths[(group == g) & (self.left[lengths] > 0)].tolist() for g in range(SIZE_GROUPS)]
+        group = np.minimum(before * self.size_groups // max(total, 1), self.size_groups - 1)
+        groups = [lengths[(group == g) & (self.left[lengths] > 0)].tolist() for g in range(self.size_groups)]
         groups = [g for g in groups if g]
         sizes = [g[0] for g in groups]  # rounded up to the largest of the group
         counts = [int(self.left[g].sum()) for g in groups]

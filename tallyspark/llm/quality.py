@@ -32,20 +32,31 @@ class QualityModel(NamedTuple):
 def text_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Different features of every text in a row, and where each text's features end."""
     found, ends, total = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], 0
-    shift = np.uint64(64 - FEATURE_BITS)
     for _, data, offsets in words.text_slices(column):
+        own = _features_of_slice(data, offsets)
+        found.append((own & ((1 << FEATURE_BITS) - 1)).astype(np.int32))
+        ends.append(total + np.searchsorted(own >> FEATURE_BITS, np.arange(len(offsets) - 1), "right"))
+        total += len(own)
+    return np.concatenate(found), np.concatenate(ends)
+
+
+def _features_of_slice(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Number of the text and feature in one number, each once and in order."""
+    shift, last, found = np.uint64(64 - FEATURE_BITS), None, []
+    for data, offsets in words.parts(data, offsets):
         starts, lengths = words.cut_words(data, offsets)
         keys = words.hash_words(data, starts, lengths)
         text = np.repeat(np.arange(len(offsets) - 1), words.words_per_text(starts, offsets))
+        if last is not None:  # a pair may reach over two parts of a long text
+            keys, text = np.append(last, keys), np.append(np.zeros(len(last), np.int64), text)
+        last = keys[-1:]
         inside = text[1:] == text[:-1]
         pairs = np.where(keys[1:] == keys[:-1], REPEATED, keys[1:] * np.uint64(3) + keys[:-1]) * np.uint64(0x9E3779B97F4A7C15)
         features = np.concatenate([keys >> shift, pairs[inside] >> shift]).astype(np.int64)
-        own = pd.unique(np.concatenate([text, text[1:][inside]]) << FEATURE_BITS | features)
-        own.sort()
-        found.append((own & ((1 << FEATURE_BITS) - 1)).astype(np.int32))
-        ends.append(total + np.searchsorted(own >> FEATURE_BITS, np.arange(len(offsets) - 1), "right"))
-        total += len(own)
-    return np.concatenate(found), np.concatenate(ends)
+        found.append(pd.unique(np.concatenate([text, text[1:][inside]]) << FEATURE_BITS | features))
+    own = pd.unique(np.concatenate(found)) if len(found) > 1 else found[0]
+    own.sort()
+    return own
 
 
 def margins(features: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -120,17 +120,22 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
 
 
 def near_duplicates(
-    documents: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame,
+    shingle_words: int = 3,
+    max_bits: int = 2,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    row_col: str | None = None,
 ) -> DataFrame:
     """Group documents whose fingerprints link, directly or through others.
 
     Returns one row per document: doc_id, fingerprint (16 hex digits), component_id (the
     smallest id of the group), kept (true for one document of each group: the one with
-    the smallest id), and ROW, the row's number, taken from the input if it has one. Null
+    the smallest id), and ROW, the row's number, taken from ``row_col`` if that is given. Null
     texts count as empty and link like any other; a null id only names a group that has
     no other; of rows that share the smallest id, one is kept. Other columns are ignored.
     """
-    row = F.col(ROW) if ROW in documents.columns else F.monotonically_increasing_id().alias(ROW)
+    row = (F.col(row_col) if row_col else F.monotonically_increasing_id()).alias(ROW)
     prints = fingerprints(F.col(text_col).cast("string"), shingle_words).alias("print")
     texts = materialize(documents.select(F.col(id_col).alias("doc_id"), row, prints), "fingerprints")
     order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW)

@@ -34,6 +34,7 @@ MAGIC = b"TOKENS01"
 END_MARK = "\nRECEND\n"
 NO_ID = -(2**63)
 BLOCK_IDS = 1024
+BLOCKS_AT_ONCE = 1024
 
 # Ids per word of selectors 0 to 13; selector 15 marks escape words.
 PER_WORD = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
@@ -46,10 +47,18 @@ SHORT_BITS = np.ceil(np.log2(np.arange(1 << 16) + 1)).astype(np.uint8)
 
 def encode_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Coded words of unsigned ids, and the first word of each block with the end."""
+    coded, starts, total = [np.zeros(0, np.uint64)], [], 0
+    for first in range(0, len(ids), BLOCKS_AT_ONCE * BLOCK_IDS):
+        words, begins = _encode_blocks(ids[first : first + BLOCKS_AT_ONCE * BLOCK_IDS])
+        coded.append(words)
+        starts.append(begins[:-1] + total)
+        total += len(words)
+    return np.concatenate(coded), np.concatenate([*starts, [total]]).astype(np.int64)
+
+
+def _encode_blocks(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ids = ids.astype(np.uint64)
     blocks = -(-len(ids) // BLOCK_IDS)
-    if not blocks:
-        return np.zeros(0, np.uint64), np.zeros(1, np.int64)
     padded = np.zeros(blocks * BLOCK_IDS, np.uint64)
     padded[: len(ids)] = ids
     choice = _fullest_words(padded.reshape(blocks, BLOCK_IDS))
@@ -102,7 +111,17 @@ def _fullest_words(ids: np.ndarray) -> np.ndarray:
 
 
 def decode_ids(coded: np.ndarray, starts: np.ndarray, total: int) -> np.ndarray:
-    """The ids behind the coded words; all words are unpacked side by side."""
+    """The ids behind the coded words."""
+    ids = np.zeros(total, np.uint64)
+    for first in range(0, len(starts) - 1, BLOCKS_AT_ONCE):
+        begins, at = starts[first : first + BLOCKS_AT_ONCE + 1], first * BLOCK_IDS
+        part = ids[at : at + BLOCKS_AT_ONCE * BLOCK_IDS]
+        part[:] = _decode_blocks(coded[begins[0] : begins[-1]], begins - begins[0], len(part))
+    return ids
+
+
+def _decode_blocks(coded: np.ndarray, starts: np.ndarray, total: int) -> np.ndarray:
+    """The ids of a run of blocks; all words are unpacked side by side."""
     selector = (coded >> np.uint64(60)).astype(np.int64)
     counts = np.append(PER_WORD, [0, 0])[selector]
     escapes = np.flatnonzero(selector == ESCAPE)[::2]

@@ -38,9 +38,11 @@ def _byte_classes() -> np.ndarray:
 BYTE_CLASS = _byte_classes()
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
-_KEEP = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [2**64 - 1], np.uint64)
+# Masks for the first bytes of such a number, by how many are kept.
+KEEP = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [2**64 - 1], np.uint64)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LONG_WORD = 256
+_BORDER_BYTES = 4096
 
 
 def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -65,6 +67,27 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         first = last
 
 
+def parts(data: np.ndarray, offsets: np.ndarray, keep_space: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The slice itself, or a single text longer than a slice in parts that end between words.
+
+    ``keep_space`` is that of ``cut_words``, which finds the same words in the parts.
+    """
+    at = 0
+    while len(data) - at > SLICE_BYTES:
+        end = at + SLICE_BYTES
+        while end < len(data):
+            near = max(end - _BORDER_BYTES, at)
+            starts, _ = cut_words(data[near:end], np.array([0, end - near]), keep_space)
+            if len(starts) and starts[-1] > 3:  # the bytes before a word decide where it starts
+                end = near + int(starts[-1])
+                break
+            end += _BORDER_BYTES - 8
+        end = min(end, len(data))
+        yield data[at:end], np.array([0, end - at])
+        at = end
+    yield data[at:], offsets if not at else np.array([0, len(data) - at])
+
+
 def cut_words(data: np.ndarray, offsets: np.ndarray, keep_space: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Start and length of each word in a slice, in order.
 
@@ -100,15 +123,20 @@ def _ends_surely(data: np.ndarray) -> np.ndarray:
     return (one > 0x20) & ((one < 0x80) | ~wide)
 
 
-def hash_words(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each word."""
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on as one number, with zeros after the end."""
     padded = np.zeros(len(data) + 16, np.uint8)
     padded[: len(data)] = data
-    eight = np.ndarray((len(data) + 9,), "<u8", buffer=padded, strides=(1,))
-    keys = _mixed((eight[starts] & _KEEP[np.minimum(lengths, 8)]) + lengths.astype(np.uint64) * _MIX)
+    return np.ndarray((len(data) + 9,), "<u8", buffer=padded, strides=(1,))
+
+
+def hash_words(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each word."""
+    eight = eight_bytes(data)
+    keys = _mixed((eight[starts] & KEEP[np.minimum(lengths, 8)]) + lengths.astype(np.uint64) * _MIX)
     rows, done = np.flatnonzero((lengths > 8) & (lengths <= _LONG_WORD)), 8
     while len(rows):
-        more = eight[starts[rows] + done] & _KEEP[np.minimum(lengths[rows] - done, 8)]
+        more = eight[starts[rows] + done] & KEEP[np.minimum(lengths[rows] - done, 8)]
         keys[rows] = _mixed(keys[rows] * _MIX + more)
         done += 8
         rows = rows[lengths[rows] > done]

@@ -55,11 +55,22 @@ def test_blocks_that_repeat_within_and_between_texts(spark):
 
 def test_keeping_rows_drops_all_but_one(spark, documents):
     numbered = rows.number_rows(documents)
-    kept = rows.keep_rows(numbered, exact_dedup.exact_duplicates(numbered).where("kept"))
+    kept = rows.keep_rows(numbered, exact_dedup.exact_duplicates(numbered, row_col=rows.ROW).where("kept"))
     assert kept.columns == documents.columns
     assert kept.count() == len({text or "" for _, text, _ in ODD_ROWS})
 
 
+def test_foreign_row_numbers_are_not_taken(spark):
+    table = spark.createDataFrame([(1, "a", 7), (2, "a", 7), (3, "b", None)], "doc_id long, text string, __row long")
+    for operator in (exact_dedup.exact_duplicates, simhash.near_duplicates):
+        found = operator(table).collect()
+        assert sorted((r.doc_id, r.kept) for r in found) in ([(1, True), (2, False), (3, True)], [(1, False), (2, True), (3, True)])
+    name = rows.unused_name(table)
+    numbered = rows.number_rows(table, name)
+    kept = rows.keep_rows(numbered, exact_dedup.exact_duplicates(numbered, row_col=name).where("kept"), name)
+    assert sorted(map(tuple, kept.select("doc_id", "__row").collect())) == [(2, 7), (3, None)]
+
+
 def _groups(prints: dict[int, int], max_bits: int) -> dict[int, int]:
     label = {i: i for i in prints}
     changed = True

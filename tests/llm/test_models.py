@@ -4,10 +4,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.llm import language, neighbours, quality, queries, toxicity
+from tallyspark.llm import language, neighbours, quality, queries, toxicity, words
 from tallyspark.llm.labelled import sampled, sampled_evenly
 
 SYLLABLES = {"aa": ["ka", "to", "mi", "re", "su"], "bb": ["bra", "gno", "vli", "zhu", "pte"]}
@@ -130,15 +131,37 @@ def test_blocks_of_text_end_in_time(spark):
     assert len(blocks) > 4 and all(r.size <= toxicity.BLOCK_BYTES for r in blocks)
 
 
-def test_windows_cover_every_byte():
+def test_windows_cover_every_byte(monkeypatch):
     data = np.arange(1, 201, dtype=np.uint8).repeat(9)
     offsets = np.array([0, 0, 3, 700, 1800])
-    windows, text = language.text_windows(data, offsets)
+    monkeypatch.setattr(language, "WINDOWS_AT_ONCE", 3)
+    windows, text = map(np.concatenate, zip(*language.text_windows(data, offsets)))
     for k, (a, b) in enumerate(zip(offsets, offsets[1:])):
         own = windows[text == k]
         assert len(own) and set(own.ravel()) - {0} == set(data[a:b])
 
 
+def test_long_texts_are_scored_as_a_whole(spark, corpus, monkeypatch):
+    documents, labels = corpus
+    all_rows, text = F.lit(True), pa.array([r.text for r in documents.where("doc_id < 300").collect()])
+    joined = pa.array([" ".join(text.to_pylist()), "", None, " ".join(text.to_pylist()[:3])])
+    toxic = toxicity.fit_toxicity(documents, labels, all_rows, all_rows).sent
+    good = quality.fit_quality(documents, labels, all_rows)
+    model = language.fit_language(documents, all_rows)
+    whole = [toxicity.text_gains(toxic, joined), quality.margins(*quality.text_features(joined), good.weights), language.predict(model, joined)[1]]
+    monkeypatch.setattr(words, "SLICE_BYTES", 9000)
+    parts = [toxicity.text_gains(toxic, joined), quality.margins(*quality.text_features(joined), good.weights), language.predict(model, joined)[1]]
+    for one, other in zip(whole, parts):
+        assert np.allclose(one, other, atol=1e-5)
+
+
+def test_repeated_queries_have_one_answer(spark):
+    rows = [(k, [float(k), 1.0]) for k in range(30)] + [(20, [20.0, 1.0])] * 3
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table.where("vec_id < 20 or vec_id > 20"), table.where("vec_id = 20"), 4).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id) for r in found] == [(1, 29), (2, 28), (3, 27), (4, 26)]
+
+
 def test_neighbours_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "QUERY_STRIPE", 10)
     monkeypatch.setattr(neighbours, "LEAST_STRIPE", 60)
@@ -171,6 +194,25 @@ def test_pipeline_keeps_clean_documents_and_packs_them(spark):
     assert first.schema == documents.schema and first.count() == documents.where("text rlike '[A-Za-z]'").count()
 
 
+def test_pipeline_stages_take_odd_rows(spark):
+    import corpus_pipeline
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    clean = spark.read.parquet(f"{folder}/labels.parquet").where("toxic = 0")
+    known = spark.read.parquet(f"{folder}/documents.parquet").join(clean, "doc_id").where("lang = 'fr' and length(text) > 500")
+    given = [r.text for r in known.orderBy("doc_id").limit(3).collect()]
+    rows = [(1, given[0], "en"), (1, given[0], "en"), (None, given[1], None), (4, None, "fr"), (5, "", "fr"), (6, "12 !", "fr"), (7, given[2], "fr")]
+    schema = "doc_id long, text string, lang string, __row int, lang_pred int, toxicity string, document int, kept string"
+    docs = spark.createDataFrame([(*r, 1, 2, "x", 3, "y") for r in rows], schema)
+    for table, counts in ((docs, [4, 4, 3, 3]), (docs.where("doc_id < 0"), [0] * 4)):
+        for (_, stage), count in zip(corpus_pipeline.STAGES, counts):
+            table = stage(spark, table, folder)
+            found = table.collect()
+            assert table.schema == docs.schema and len(found) == count
+            assert all(r.lang == "fr" and tuple(r)[3:] == (1, 2, "x", 3, "y") for r in found)
+        assert {r.doc_id for r in corpus_pipeline.STAGES[-1][1](spark, table, folder).collect()} == {r.doc_id for r in found}
+
+
 def test_jobs_return_a_row_per_document(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     count = spark.read.parquet(f"{folder}/documents.parquet").count()

@@ -1,5 +1,6 @@
 """Token ids: encoding, decoding, files and packing, against the tokenizers library."""
 
+import bisect
 import random
 import zlib
 
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyspark.llm import bpe, packing, queries, token_files, vocabulary
+from tallyspark.llm import bpe, packing, queries, token_files, vocabulary, words
 
 # Texts made up for the test, with odd spaces, scripts, contractions and special tokens.
 ODD_TEXTS = [
@@ -43,6 +44,27 @@ def test_ids_equal_the_library(encoding, texts):
     assert [ids.tolist() for ids in found] == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
+@pytest.mark.parametrize("pair", [("nixMYpXCzqeTjvkh", "VCZNJVEBxGGGpSNT"), ("mqxwg9drv0zg4wzt", "gtdtmo1wdc989a8b")])
+def test_words_with_the_same_hash_keep_their_ids(encoding, pair):
+    data = np.frombuffer("".join(pair).encode(), np.uint8)
+    hashes = words.hash_words(data, np.array([0, 16]), np.array([16, 16]))
+    assert hashes[0] == hashes[1]
+    encoder, tokenizer = encoding
+    for texts in ([" ".join(pair)], [pair[0]], [pair[1], " ".join(pair[::-1])]):
+        found = [ids.tolist() for _, flat, counts in encoder.encode(pa.array(texts)) for ids in np.split(flat, np.cumsum(counts)[:-1])]
+        assert found == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_long_texts_and_words_are_encoded_whole(encoding, monkeypatch):
+    encoder, tokenizer = encoding
+    pick = random.Random(8)
+    texts = ["".join(pick.choices(PIECES, k=6000)), "x" * 9000 + " y", " ".join(t or "" for t in ODD_TEXTS) * 3, "z" * 300 + "a " + "z" * 300 + "b"]
+    monkeypatch.setattr(words, "SLICE_BYTES", 500)
+    monkeypatch.setattr(words, "_BORDER_BYTES", 64)
+    found = [ids.tolist() for _, flat, counts in encoder.encode(pa.array(texts)) for ids in np.split(flat, np.cumsum(counts)[:-1])]
+    assert found == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_round_trip_decodes_as_the_library(documents):
     definition = queries.tokenizer_definition("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_str(definition)
@@ -56,8 +78,9 @@ def test_round_trip_decodes_as_the_library(documents):
 
 
 @settings(max_examples=100, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 64), st.integers(0, 2**64 - 1), st.integers(1, 400)), max_size=12))
+@given(st.lists(st.tuples(st.integers(0, 64), st.integers(0, 2**64 - 1), st.integers(1, 2000)), max_size=12))
 def test_coded_ids_round_trip(runs):
+    token_files.BLOCKS_AT_ONCE = 3
     ids = np.array([value >> (64 - bits) if bits else 0 for bits, value, count in runs for _ in range(count)], np.uint64)
     coded, starts = token_files.encode_ids(ids)
     assert (token_files.decode_ids(coded, starts, len(ids)) == ids).all()
@@ -107,6 +130,19 @@ def test_plan_is_near_the_lower_bound():
     assert (places[:, 3] + places[:, 2]).max() <= 1.01 * -(-sum(lengths) // 4096)
 
 
+@pytest.mark.parametrize("shortest,longest", [(600, 4000), (520, 2000), (1300, 1430)])
+def test_plan_without_short_pieces_is_near_best_fit(shortest, longest):
+    pick = random.Random(1)
+    lengths = sorted((pick.randint(shortest, longest) for _ in range(6000)), reverse=True)
+    free = []  # best-fit decreasing: the fullest sequence that has room
+    for length in lengths:
+        at = bisect.bisect_left(free, length)
+        left = (free.pop(at) if at < len(free) else 4096) - length
+        bisect.insort(free, left)
+    places = packing.plan_sequences(np.bincount(lengths, minlength=4097), 4096)
+    assert (places[:, 3] + places[:, 2]).max() <= 1.01 * len(free)
+
+
 def test_packed_documents_are_whole(documents):
     definition = queries.tokenizer_definition("word_bpe_49k.json")
     found = packing.pack_documents(documents.repartition(4), definition, end_id=1, capacity=100).collect()
