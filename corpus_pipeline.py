@@ -1,4 +1,8 @@
-"""Turns raw documents into packed training sequences, one written stage after another."""
+"""Turns raw documents into packed training sequences, one written stage after another.
+
+All stages take an empty table, treat a null text as an empty one and each repeated row as a
+document of its own, allow null ids, and keep columns that they don't know, whatever their names.
+"""
 
 from __future__ import annotations
 
@@ -8,35 +12,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import exact_dedup, language, packing, queries, simhash, toxicity
-from tallyspark.llm.rows import keep_rows, number_rows
+from tallyspark.llm.rows import keep_rows, number_rows, unused_name
 from tallyspark.session import discard_staged, stage_path
 
 # A document is toxic from this chance on.
 TOXIC_FROM = 0.5
 
 
+def _text_beside_row(docs: DataFrame) -> DataFrame:
+    """Each row as one column, so that no name clashes with what an operator adds."""
+    return docs.select(F.struct("*").alias("document"), "text")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter or text, which are in no language."""
-    found = language.identify_language(docs, queries.fit_language(spark, sf_dir))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    """Set ``lang`` to the language of each text, and drop documents in no language.
+
+    Those are the ones with an empty text or without any letter.
+    """
+    found = language.identify_language(_text_beside_row(docs), queries.fit_language(spark, sf_dir))
+    found = found.where(F.col("lang_pred") != language.UNKNOWN)
+    return found.select(*(F.col("lang_pred" if c == "lang" else f"document.`{c}`").alias(c) for c in docs.columns))
 
 
 def ordinary_tone(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents."""
-    found = toxicity.score_toxicity(docs, queries.fit_toxicity(spark, sf_dir))
-    return found.where(F.col("toxicity") < TOXIC_FROM).select(docs.columns)
+    found = toxicity.score_toxicity(_text_beside_row(docs), queries.fit_toxicity(spark, sf_dir))
+    return found.where(F.col("toxicity") < TOXIC_FROM).select("document.*")
 
 
 def different_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group with the same text, the one with the largest id."""
-    numbered = number_rows(docs)
-    return keep_rows(numbered, exact_dedup.exact_duplicates(numbered).where("kept"))
+    row = unused_name(docs)
+    numbered = number_rows(docs, row)
+    return keep_rows(numbered, exact_dedup.exact_duplicates(numbered, row_col=row).where("kept"), row)
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id."""
-    numbered = number_rows(docs)
-    return keep_rows(numbered, simhash.near_duplicates(numbered, shingle_words=3, max_bits=2).where("kept"))
+    row = unused_name(docs)
+    numbered = number_rows(docs, row)
+    near = simhash.near_duplicates(numbered, shingle_words=3, max_bits=2, row_col=row)
+    return keep_rows(numbered, near.where("kept"), row)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,11 +73,13 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each works on the written result of the last."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """Apply all stages to ``documents``; each works on the written result of the last, which
+    is then deleted."""
+    docs, finished = spark.read.parquet(f"{sf_dir}/documents.parquet"), []
     for name, stage in STAGES:
         written = stage_path(spark, name)
-        with discard_staged(spark):
+        with discard_staged(spark) as discarded:
             stage(spark, docs, sf_dir).write.parquet(written)
-        docs = spark.read.parquet(written)
+            discarded.extend(finished)
+        docs, finished = spark.read.parquet(written), [written]
     return docs

@@ -76,15 +76,15 @@ _open_blocks: list[list[str]] = []
 
 
 @contextmanager
-def discard_staged(spark: SparkSession) -> Iterator[None]:
+def discard_staged(spark: SparkSession) -> Iterator[list[str]]:
     """Delete what ``materialize`` stages inside the block when the block ends.
 
-    For jobs that write their result inside the block; nothing that is still
+    The block gets the list of these folders, and may add others that the same run wrote. For jobs that write their result inside the block; nothing that is still
     to be computed may read the staged tables afterwards.
     """
     _open_blocks.append([])
     try:
-        yield
+        yield _open_blocks[-1]
     finally:
         for folder in _open_blocks.pop():
             path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
