@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.columns import is_blank, month_start
 from tallyspark.plans.common import dated_lines
+from tallyspark.session import materialize
 from tallyspark.sources import tables
 
 # Years whose sales are recorded in every month; 2018 lacks April to December.
 FULL_YEARS = (2016, 2017, 2019)
 
-# A class's own seasonal pattern weighs as much as the pattern of all classes once it sells
-# this many units a year; a smaller class mostly follows the common pattern.
-PATTERN_UNITS = 50_000
+# A class's own seasonal pattern weighs as much as the pattern of all classes once its share of
+# all units reaches the weight; a smaller class mostly follows the common pattern. The weight
+# that would have forecast the second full year best from the first is taken.
+PATTERN_WEIGHTS = (0.001, 0.003, 0.01, 0.03, 0.1, 0.3, 1.0)
 
 
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
@@ -52,14 +56,23 @@ def forecast_item_class_demand(spark: SparkSession, root: str) -> DataFrame:
     months = classes.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
     in_year = {y: F.coalesce(F.try_element_at("units", F.lit(y * 100) + F.col("month")), F.lit(0)) for y in FULL_YEARS}
     months = months.select("item_class", "month", *[sold.alias(f"units_{y}") for y, sold in in_year.items()])
-    backtest = seasonal_forecast(months, [y for y in FULL_YEARS if y < 2019], 2019)
-    ahead = seasonal_forecast(months, FULL_YEARS, 2020)
+    months = materialize(months, "class-months")
+    weight = pattern_weight(months, *FULL_YEARS[:2])
+    backtest = seasonal_forecast(months, [y for y in FULL_YEARS if y < 2019], 2019, weight)
+    ahead = seasonal_forecast(months, FULL_YEARS, 2020, weight)
     return backtest.withColumn("actual_units", F.col("units_2019")).unionByName(
         ahead.withColumn("actual_units", F.lit(None).cast("long"))
     ).select("item_class", "month", "forecast_units", "actual_units")
 
 
-def seasonal_forecast(months: DataFrame, history, target: int) -> DataFrame:
+def pattern_weight(months: DataFrame, known: int, wanted: int) -> float:
+    """The weight of the common pattern with which year ``known`` forecasts ``wanted`` best."""
+    errors = [F.sum(F.abs(_forecast(weight) - F.col(f"units_{wanted}"))) for weight in PATTERN_WEIGHTS]
+    found = _levels(months, [known], wanted).agg(*errors).first()
+    return min(zip(found, PATTERN_WEIGHTS))[1] if found[0] is not None else PATTERN_WEIGHTS[0]
+
+
+def seasonal_forecast(months: DataFrame, history: Sequence[int], target: int, weight: float) -> DataFrame:
     """Replace ``month`` by its first day in the ``target`` year and add ``forecast_units``.
 
     ``months`` has 12 rows per item class, with the units of each year of ``history`` in
@@ -67,20 +80,34 @@ def seasonal_forecast(months: DataFrame, history, target: int) -> DataFrame:
     up to the target year. The mean of these years gives the class's level, and its
     spread over the months is drawn towards that of all classes.
     """
+    return _levels(months, history, target).withColumns({
+        "forecast_units": _forecast(weight), "month": month_start(F.lit(target), F.col("month")),
+    })
+
+
+def _forecast(weight: float) -> Column:
+    """Units of a class and month; ``weight`` times all classes' units stand for the common pattern."""
+    drawn = weight * F.col("all_units")
+    share = F.coalesce(F.try_divide(F.col("own") + drawn * F.col("common"), F.col("level") + drawn), F.lit(0.0))
+    return F.greatest(F.col("level") * share, F.lit(0.0))
+
+
+def _levels(months: DataFrame, history: Sequence[int], target: int) -> DataFrame:
+    """Add what a class sells in a month (``own``) and in a year (``level``) at the target year's
+    level, the ``common`` share of the month in the year, and the yearly units of all classes."""
     of_all, of_class, of_month = Window.partitionBy(), Window.partitionBy("item_class"), Window.partitionBy("month")
-    earlier, last = (F.sum(f"units_{y}").over(of_all) for y in history[-2:])
-    yearly = F.pow(last / earlier, F.lit(1 / (history[-1] - history[-2])))
-    grown = months.withColumn("growth", F.when((earlier > 0) & (last > 0), yearly).otherwise(1.0))
+    growth = F.lit(1.0)
+    if len(history) > 1:
+        earlier, last = (F.sum(f"units_{y}").over(of_all) for y in history[-2:])
+        yearly = F.pow(last / earlier, F.lit(1 / (history[-1] - history[-2])))
+        growth = F.when((earlier > 0) & (last > 0), yearly).otherwise(1.0)
+    grown = months.withColumn("growth", growth)
     raised = [F.col(f"units_{y}") * F.pow("growth", F.lit(target - y)) for y in history]
     grown = grown.withColumn("own", sum(raised[1:], raised[0]) / len(raised))
-    grown = grown.withColumns({
+    return grown.withColumns({
         "level": F.greatest(F.sum("own").over(of_class), F.lit(0.0)),
         "common": F.coalesce(F.try_divide(F.sum("own").over(of_month), F.sum("own").over(of_all)), F.lit(1 / 12)),
-    })
-    share = (F.col("own") + PATTERN_UNITS * F.col("common")) / (F.col("level") + PATTERN_UNITS)
-    return grown.withColumns({
-        "forecast_units": F.greatest(F.col("level") * share, F.lit(0.0)),
-        "month": month_start(F.lit(target), F.col("month")),
+        "all_units": F.greatest(F.sum("own").over(of_all), F.lit(0.0)),
     })
 
 

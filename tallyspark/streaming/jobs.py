@@ -9,7 +9,9 @@ both move together. Each job returns its table as it stands afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.columns import nan_to_null
@@ -96,20 +98,17 @@ def stream_monthly_revenue(
     is the sum of the partials, a few rows per batch. A re-run batch
     replaces its partials, so nothing is counted twice.
     """
-    return _month_table(spark, landing, target, "stream_monthly_revenue", max_files_per_trigger, F.lit(True))
-
-
-def _month_table(
-    spark: SparkSession, landing: str, target: str, name: str, max_files_per_trigger: int | None, counted: Column
-) -> DataFrame:
-    """Monthly totals of the distinct rows delivered so far for which ``counted`` holds."""
     partials = f"{target}/month_partials"
 
     def add_partials(new_rows: DataFrame, batch_id: int) -> None:
-        month_totals(new_rows.where(counted)).write.mode("overwrite").parquet(f"{partials}/{sinks.BATCH}={batch_id}")
+        month_totals(new_rows).write.mode("overwrite").parquet(f"{partials}/{sinks.BATCH}={batch_id}")
 
     sink = sinks.append_unseen(f"{target}/rows", ROW_KEY, on_new=add_partials)
-    _run(spark, landing, target, name, sink, max_files_per_trigger)
+    _run(spark, landing, target, "stream_monthly_revenue", sink, max_files_per_trigger)
+    return _sum_of_partials(spark, partials)
+
+
+def _sum_of_partials(spark: SparkSession, partials: str) -> DataFrame:
     if not sinks.path_exists(spark, partials):
         return spark.createDataFrame([], PARTIAL_SCHEMA)
     return (
@@ -130,22 +129,95 @@ def stream_monthly_revenue_watermarked(
     """Monthly revenue in which a month is final once extracts are ``close_after`` past its start.
 
     A line is late if the month of the extract that delivered it starts
-    ``close_after`` or more after its sale month does; late lines are left
-    out. That depends on the line alone, so neither the grouping of files
-    into batches nor the order of their arrival changes a total. What is
-    kept is one partial total per batch and month. ``closed`` tells whether
-    the newest extract month seen is past the month's end of acceptance.
+    ``close_after`` or more after its sale month does, or if an earlier
+    batch had such an extract. Late lines are left out, so as long as
+    extracts arrive in order, their grouping into batches changes no total.
+
+    What is kept are partial totals per batch and month, and the keys of the
+    rows counted in months that are still open, to know repeats. Batches write
+    these keys to two folders in turn, each from what the other holds, so
+    the keys of closed months disappear, and a batch that runs again finds what
+    it started from. ``closed`` tells whether a month accepts no more lines.
     """
+    partials, progress = f"{target}/month_partials", f"{target}/newest_extract"
     delay = F.expr(f"INTERVAL {close_after}")
-    delivered = F.try_to_date(sinks.MONTH, "yyyyMM")
-    in_time = delivered < F.to_timestamp(F.trunc("date_key", "month")) + delay
-    totals = _month_table(
-        spark, landing, target, "stream_monthly_revenue_watermarked", max_files_per_trigger,
-        F.coalesce(in_time, F.lit(True)),
+
+    def newest_before(batch_id: float) -> date | None:
+        seen = sinks.read_or_empty(spark, progress, f"newest date, {sinks.BATCH} long")
+        return seen.where(F.col(sinks.BATCH) < batch_id).agg(F.max("newest")).first()[0]
+
+    def is_closed(month: Column, newest: date | None) -> Column:
+        return F.coalesce(F.to_timestamp(month) + delay <= F.lit(newest).cast("date"), F.lit(False))
+
+    def count_open(batch: DataFrame, batch_id: int) -> None:
+        delivered = F.try_to_date(sinks.extract_month(), "yyyyMM").alias("delivered")
+        sale_month = F.trunc("date_key", "month").alias("sale_month")
+        rows = batch.where(F.col("date_key").isNotNull()).select(*ROW_KEY, "date_key", "sales_amount", "sales_quantity", sale_month, delivered)
+        before = newest_before(batch_id)
+        late = F.coalesce(F.to_timestamp("sale_month") + delay <= F.col("delivered"), F.lit(False))
+        rows = rows.where(~late & ~is_closed(F.col("sale_month"), before)).drop("delivered")
+        known = open_rows(spark, target, batch_id - 1)
+        new = rows.dropDuplicates(list(ROW_KEY)).join(known, list(ROW_KEY), "left_anti").withColumn("added", F.lit(batch_id).cast("long"))
+        newest = max(filter(None, [before, batch.agg(F.max(delivered)).first()[0]]), default=None)
+        kept = known.unionByName(new).where((F.col("added") == batch_id) | ~is_closed(F.col("sale_month"), newest))
+        kept.write.mode("overwrite").parquet(_open_folder(target, batch_id))
+        added = open_rows(spark, target, batch_id).where(F.col("added") == batch_id)
+        month_totals(added).write.mode("overwrite").parquet(f"{partials}/{sinks.BATCH}={batch_id}")
+        spark.createDataFrame([(newest,)], "newest date").write.mode("overwrite").parquet(f"{progress}/{sinks.BATCH}={batch_id}")
+
+    _run(spark, landing, target, "stream_monthly_revenue_watermarked", count_open, max_files_per_trigger)
+    month = F.make_date("year", "month", F.lit(1))
+    return _sum_of_partials(spark, partials).withColumn("closed", is_closed(month, newest_before(float("inf"))))
+
+
+def _open_folder(target: str, batch_id: int) -> str:
+    return f"{target}/open_rows/turn={batch_id % 2}"
+
+
+def open_rows(spark: SparkSession, target: str, batch_id: int) -> DataFrame:
+    """Rows counted in months that were open after a batch, one of the last two."""
+    schema = "source_file string, row_no long, date_key date, sales_amount double, sales_quantity long, sale_month date, added long"
+    return sinks.read_or_empty(spark, _open_folder(target, batch_id), schema)
+
+
+def stream_overdue_customers(
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Customers who stay away much longer than usual, from the extracts delivered so far.
+
+    Each batch stores on which days which customers bought, so repeated and
+    late lines change nothing that they shouldn't, and a new purchase takes
+    a customer off the list. A re-run batch replaces its own folder.
+    """
+    days = f"{target}/purchase_days"
+
+    def add_days(batch: DataFrame, batch_id: int) -> None:
+        bought = F.col("date_key").isNotNull() & F.col("cust_key").isNotNull() & (F.coalesce("sales_quantity", F.lit(0)) >= 0)
+        batch.where(bought).select("cust_key", "date_key").distinct().write.mode("overwrite").parquet(f"{days}/{sinks.BATCH}={batch_id}")
+
+    _run(spark, landing, target, "stream_overdue_customers", add_days, max_files_per_trigger)
+    return overdue_customers(sinks.read_or_empty(spark, days, "cust_key long, date_key date"))
+
+
+def overdue_customers(purchases: DataFrame, least_days: int = 5, times: int = 3) -> DataFrame:
+    """Customers away for more than ``times`` their usual gap between purchase days.
+
+    ``purchases`` has cust_key and date_key; days count once. Only customers with at least
+    ``least_days`` purchase days have a usual gap, the median of theirs. Time is measured up to the
+    latest purchase of any customer.
+    """
+    days = purchases.select("cust_key", "date_key").distinct()
+    latest = days.agg(F.max("date_key")).first()[0]
+    gap = F.datediff("date_key", F.lag("date_key").over(Window.partitionBy("cust_key").orderBy("date_key")))
+    customers = days.withColumn("gap", gap).groupBy("cust_key").agg(
+        F.max("date_key").alias("last_purchase"), F.median("gap").alias("usual_gap_days"), F.count("*").alias("days"),
     )
-    newest = sinks.stored(spark, f"{target}/rows").agg(F.max(delivered)).first()[0]
-    closed = F.to_timestamp(F.make_date("year", "month", F.lit(1))) + delay <= F.lit(newest)
-    return totals.withColumn("closed", F.coalesce(closed, F.lit(False)))
+    customers = customers.withColumn("days_away", F.datediff(F.lit(latest).cast("date"), "last_purchase"))
+    overdue = (F.col("days") >= least_days) & (F.col("days_away") > times * F.col("usual_gap_days"))
+    return customers.where(overdue).select("cust_key", "last_purchase", "usual_gap_days", "days_away")
 
 
 def stream_report_refresh(

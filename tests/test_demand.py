@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from sqlcompare import duck
 from tallyspark.plans.demand import forecast_item_class_demand
@@ -36,6 +37,14 @@ def test_forecast_beats_repeating_2017(spark, folder):
     assert error <= naive
 
 
+def test_forecast_grows_with_the_units(spark, sf0001, tmp_path):
+    sales = spark.read.parquet(f"{sf0001}/salesdata.parquet")
+    sales.withColumn("sales_quantity", F.col("sales_quantity") * 100).write.parquet(f"{tmp_path}/salesdata.parquet")
+    known = {(r.item_class, r.month): r.forecast_units for r in forecast_item_class_demand(spark, sf0001).collect()}
+    for row in forecast_item_class_demand(spark, str(tmp_path)).collect():
+        assert row.forecast_units == pytest.approx(100 * known[row.item_class, row.month])
+
+
 def test_backtest_ignores_later_sales(spark, sf0001, tmp_path):
     sales = spark.read.parquet(f"{sf0001}/salesdata.parquet")
     sales.where("date_key < '2019-01-01'").write.parquet(f"{tmp_path}/salesdata.parquet")

@@ -11,7 +11,7 @@ import os
 import pytest
 
 from sqlcompare import compare_with_sql
-from tallyspark.plans import analytics, demand, enrichment, io, master, preparation, quality, revenue, trends
+from tallyspark.plans import analytics, demand, enrichment, io, loyalty, master, places, preparation, prices, quality, revenue, trends
 
 CASES = [
     ("prepare_sales", preparation.prepare_sales, preparation.PREPARED_SALES_SQL),
@@ -68,6 +68,9 @@ CASES = [
     ("products_bought_together", demand.products_bought_together, demand.PRODUCTS_BOUGHT_TOGETHER_SQL),
     ("revenue_restatements", revenue.revenue_restatements, revenue.REVENUE_RESTATEMENTS_SQL),
     ("revenue_change_drivers", revenue.revenue_change_drivers, revenue.REVENUE_CHANGE_DRIVERS_SQL),
+    ("list_price_at_sale", prices.list_price_at_sale, prices.LIST_PRICE_AT_SALE_SQL),
+    ("nearest_customer_sites", places.nearest_customer_sites, places.NEAREST_CUSTOMER_SITES_SQL),
+    ("customer_buying_spells", loyalty.customer_buying_spells, loyalty.CUSTOMER_BUYING_SPELLS_SQL),
     ("report_coverage", revenue.report_coverage, revenue.REPORT_COVERAGE_SQL),
     ("orphan_sales_customers", quality.orphan_sales_customers, quality.ORPHAN_SALES_CUSTOMERS_SQL),
     ("customers_without_address", quality.customers_without_address, quality.CUSTOMERS_WITHOUT_ADDRESS_SQL),

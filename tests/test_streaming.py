@@ -158,6 +158,34 @@ def test_watermark_drops_lines_for_closed_months(spark, place):
     assert out[(2017, 6)] == (21.0, False)
 
 
+def test_rows_of_closed_months_are_forgotten(spark, place):
+    landing, target = place
+    for month in range(1, 7):
+        name = f"extracts/2017{month:02d}/SALESDATA_2017{month:02d}_000-1.xls"
+        own = line(name, 1, month, 1, 1.0, 1, D(2017, month, 5))
+        land(spark, landing, name[:15], [own, own, line(name, 2, month, 2, 10.0, 1, D(2017, max(month - 1, 1), 9))])
+        found = jobs.stream_monthly_revenue_watermarked(spark, landing, target, close_after="59 days")
+        kept = jobs.open_rows(spark, target, month - 1).where(F.col("added") < month - 1)
+        assert kept.where(F.add_months("sale_month", 2) <= F.lit(D(2017, month, 1))).count() == 0
+    land(spark, landing, "again", [line(name, 1, 6, 1, 1.0, 1, D(2017, 6, 5))])
+    found = jobs.stream_monthly_revenue_watermarked(spark, landing, target, close_after="59 days")
+    assert {r.month: r.revenue for r in found.collect()} == {1: 21.0, 2: 11.0, 3: 11.0, 4: 11.0, 5: 11.0, 6: 1.0}
+    assert {r.month for r in found.where("closed").collect()} == {1, 2, 3, 4}
+
+
+def test_overdue_customers_leave_the_list_when_they_are_back(spark, place):
+    landing, target = place
+    weekly = [line(F1, k, k, 1, date=D(2017, 1, 1) + dt.timedelta(7 * k), cust_key=1) for k in range(6)]
+    others = [line(F1, 50 + k, 50 + k, 1, date=D(2017, 3, k + 1), cust_key=2) for k in range(5)]
+    seldom = [line(F1, 80 + k, 80 + k, 1, date=D(2017, 1, k + 1), cust_key=3) for k in range(4)]
+    returned = line(F1, 90, 90, 1, qty=-1, date=D(2017, 3, 2), cust_key=1)
+    land(spark, landing, "a", [*weekly, *weekly, *others, *seldom, returned, line(F1, 91, 91, 1, cust_key=None), line(F1, 92, 92, 1, date=None)])
+    found = jobs.stream_overdue_customers(spark, landing, target).collect()
+    assert [tuple(r) for r in found] == [(1, D(2017, 2, 5), 7.0, 28)]
+    land(spark, landing, "b", [line(F2, 1, 95, 1, date=D(2017, 3, 4), cust_key=1)])
+    assert jobs.stream_overdue_customers(spark, landing, target).count() == 0
+
+
 def test_report_refresh_publishes_new_version_only_for_new_extracts(spark, place):
     landing, target = place
     dims = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
