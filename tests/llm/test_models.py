@@ -197,7 +197,7 @@ def test_pipeline_keeps_clean_documents_and_packs_them(spark):
 def test_pipeline_stages_take_odd_rows(spark):
     import corpus_pipeline
 
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     clean = spark.read.parquet(f"{folder}/labels.parquet").where("toxic = 0")
     known = spark.read.parquet(f"{folder}/documents.parquet").join(clean, "doc_id").where("lang = 'fr' and length(text) > 500")
     given = [r.text for r in known.orderBy("doc_id").limit(3).collect()]
