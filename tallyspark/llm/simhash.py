@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm.graph import components
 from tallyspark.llm.rows import ROW
+from tallyspark.llm.words import release_batches
 from tallyspark.session import materialize
 
 BITS = 64
@@ -50,6 +51,7 @@ def fingerprints(text: Column, shingle_words: int = 3) -> Column:
 
     @F.arrow_udf("long")
     def of_batch(texts: pa.Array) -> pa.Array:
+        release_batches()
         found = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in texts), np.uint64, len(texts))
         return pa.array(found.view(np.int64))
 

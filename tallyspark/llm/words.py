@@ -45,11 +45,17 @@ _LONG_WORD = 256
 _BORDER_BYTES = 4096
 
 
+def release_batches() -> None:
+    """Give the memory of earlier batches back, which Arrow would keep for the worker's life."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, bytes, offsets) for runs of rows of about SLICE_BYTES.
 
     Null texts count as empty. A single text longer than a slice comes on its own.
     """
+    release_batches()
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if column.null_count:
