@@ -19,9 +19,11 @@ from tallyspark.session import discard_staged, stage_path
 TOXIC_FROM = 0.5
 
 
-def _text_beside_row(docs: DataFrame) -> DataFrame:
-    """Each row as one column, so that no name clashes with what an operator adds."""
-    return docs.select(F.struct("*").alias("document"), "text")
+def _with_plain_names(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The table with all columns but ``text`` renamed, so that no name clashes with what an
+    operator adds, and the new name of each column."""
+    names = {c: "text" if c == "text" else f"column{k}" for k, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,15 +31,17 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Those are the ones with an empty text or without any letter.
     """
-    found = language.identify_language(_text_beside_row(docs), queries.fit_language(spark, sf_dir))
-    found = found.where(F.col("lang_pred") != language.UNKNOWN)
-    return found.select(*(F.col("lang_pred" if c == "lang" else f"document.`{c}`").alias(c) for c in docs.columns))
+    plain, names = _with_plain_names(docs)
+    found = language.identify_language(plain, queries.fit_language(spark, sf_dir))
+    names["lang"] = "lang_pred"
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*(F.col(name).alias(c) for c, name in names.items()))
 
 
 def ordinary_tone(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents."""
-    found = toxicity.score_toxicity(_text_beside_row(docs), queries.fit_toxicity(spark, sf_dir))
-    return found.where(F.col("toxicity") < TOXIC_FROM).select("document.*")
+    plain, names = _with_plain_names(docs)
+    found = toxicity.score_toxicity(plain, queries.fit_toxicity(spark, sf_dir))
+    return found.where(F.col("toxicity") < TOXIC_FROM).select(*(F.col(name).alias(c) for c, name in names.items()))
 
 
 def different_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
