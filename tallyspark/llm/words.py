@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text that are cut at once; it bounds the working memory of a task.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 SPACE, LETTER, MARK, OTHER = 0, 1, 2, 4
 
