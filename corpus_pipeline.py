@@ -2,6 +2,7 @@
 
 All stages take an empty table, treat a null text as an empty one and each repeated row as a
 document of its own, allow null ids, and keep columns that they don't know, whatever their names.
+Stages that read texts in Python make the session hand them over in small batches.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm import exact_dedup, language, packing, queries, simhash, toxicity
 from tallyspark.llm.rows import keep_rows, number_rows, unused_name
-from tallyspark.session import discard_staged, stage_path
+from tallyspark.session import discard_staged, send_small_batches, stage_path
 
 # A document is toxic from this chance on.
 TOXIC_FROM = 0.5
@@ -31,6 +32,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Those are the ones with an empty text or without any letter.
     """
+    send_small_batches(spark)
     plain, names = _with_plain_names(docs)
     found = language.identify_language(plain, queries.fit_language(spark, sf_dir))
     names["lang"] = "lang_pred"
@@ -39,6 +41,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def ordinary_tone(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents."""
+    send_small_batches(spark)
     plain, names = _with_plain_names(docs)
     found = toxicity.score_toxicity(plain, queries.fit_toxicity(spark, sf_dir))
     return found.where(F.col("toxicity") < TOXIC_FROM).select(*(F.col(name).alias(c) for c, name in names.items()))
@@ -53,6 +56,7 @@ def different_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id."""
+    send_small_batches(spark)
     row = unused_name(docs)
     numbered = number_rows(docs, row)
     near = simhash.near_duplicates(numbered, shingle_words=3, max_bits=2, row_col=row)
@@ -61,6 +65,7 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every document that is left in training sequences."""
+    send_small_batches(spark)
     definition = queries.tokenizer_definition("word_bpe_49k.json")
     return packing.pack_documents(docs, definition, end_id=1, capacity=queries.SEQUENCE_TOKENS)
 

@@ -71,6 +71,17 @@ def stage_path(spark: SparkSession, name: str) -> str:
     return f"{workspace(spark)}/stage/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def send_small_batches(spark: SparkSession, rows: int = 2000) -> None:
+    """Let Spark hand at most ``rows`` rows at a time to Python, for tables with long texts.
+
+    Both sides hold a whole batch in memory. The setting stays with the session, as jobs
+    run later than they are defined; it changes no result.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))
+
+
 # Folders that materialize() made inside each open discard_staged() block.
 _open_blocks: list[list[str]] = []
 
