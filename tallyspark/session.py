@@ -71,15 +71,13 @@ def stage_path(spark: SparkSession, name: str) -> str:
     return f"{workspace(spark)}/stage/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def send_small_batches(spark: SparkSession, rows: int = 2000) -> None:
-    """Let Spark hand at most ``rows`` rows at a time to Python, for tables with long texts.
+def send_small_batches(spark: SparkSession, megabytes: int = 4) -> None:
+    """Let Spark hand about ``megabytes`` of rows at a time to Python, for tables with long texts.
 
-    Both sides hold a whole batch in memory. The setting stays with the session, as jobs
-    run later than they are defined; it changes no result.
+    Both sides hold a whole batch in memory, and a longer row is a batch of its own. The
+    setting stays with the session, as jobs run later than they are defined; it changes no result.
     """
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(name)) <= rows:
-        spark.conf.set(name, str(rows))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", f"{megabytes}m")
 
 
 # Folders that materialize() made inside each open discard_staged() block.
@@ -90,8 +88,9 @@ _open_blocks: list[list[str]] = []
 def discard_staged(spark: SparkSession) -> Iterator[list[str]]:
     """Delete what ``materialize`` stages inside the block when the block ends.
 
-    The block gets the list of these folders, and may add others that the same run wrote. For jobs that write their result inside the block; nothing that is still
-    to be computed may read the staged tables afterwards.
+    The block gets the list of these folders, and may add others that the same run wrote. For
+    jobs that write their result inside the block; nothing that is still to be computed may
+    read the staged tables afterwards.
     """
     _open_blocks.append([])
     try:
