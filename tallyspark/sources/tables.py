@@ -52,6 +52,12 @@ REGIONS_SCHEMA = _schema(("region_code", L), ("region_name", S))
 DIVISIONS_SCHEMA = _schema(("division", L), ("division_name", S))
 GEO_SCHEMA = _schema(("address", S), ("latitude", D), ("longitude", D), ("row_no", L))
 
+# Later changes and corrections to customers; only some jobs need this table.
+CUSTOMER_CHANGES_SCHEMA = _schema(
+    ("customer_number", L), ("source_file", S), ("row_no", L), ("effective_date", DT),
+    ("customer_type", S), ("address_number", L), ("region_code", L), ("division", L),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "salesdata": SALES_SCHEMA,
     "customer_accounts": CUSTOMERS_SCHEMA,
@@ -166,6 +172,12 @@ def geo_points(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "geo_points")
 
 
+def customer_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Changes to customers, failing clearly when a column is missing."""
+    check_columns("customer_changes", stored_columns(spark, root, "customer_changes"), tuple(CUSTOMER_CHANGES_SCHEMA.names))
+    return spark.read.schema(CUSTOMER_CHANGES_SCHEMA).parquet(table_path(root, "customer_changes"))
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per role: role, table_name and row_count, in one job."""
     parts = [

@@ -11,7 +11,7 @@ import os
 import pytest
 
 from sqlcompare import compare_with_sql
-from tallyspark.plans import analytics, demand, enrichment, io, loyalty, master, places, preparation, prices, quality, revenue, trends
+from tallyspark.plans import analytics, demand, enrichment, factors, io, loyalty, mart, master, places, preparation, prices, quality, revenue, trends
 
 CASES = [
     ("prepare_sales", preparation.prepare_sales, preparation.PREPARED_SALES_SQL),
@@ -71,6 +71,10 @@ CASES = [
     ("list_price_at_sale", prices.list_price_at_sale, prices.LIST_PRICE_AT_SALE_SQL),
     ("nearest_customer_sites", places.nearest_customer_sites, places.NEAREST_CUSTOMER_SITES_SQL),
     ("customer_buying_spells", loyalty.customer_buying_spells, loyalty.CUSTOMER_BUYING_SPELLS_SQL),
+    ("customer_history", mart.customer_history, mart.CUSTOMER_HISTORY_SQL),
+    ("sales_mart", mart.sales_mart, mart.SALES_MART_SQL),
+    ("margin_factors", factors.margin_factors, factors.MARGIN_FACTORS_SQL),
+    ("customer_value_segments", factors.customer_value_segments, factors.CUSTOMER_VALUE_SEGMENTS_SQL),
     ("report_coverage", revenue.report_coverage, revenue.REPORT_COVERAGE_SQL),
     ("orphan_sales_customers", quality.orphan_sales_customers, quality.ORPHAN_SALES_CUSTOMERS_SQL),
     ("customers_without_address", quality.customers_without_address, quality.CUSTOMERS_WITHOUT_ADDRESS_SQL),
