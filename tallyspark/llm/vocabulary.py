@@ -1,15 +1,14 @@
-"""Token ids of whole columns of texts, encoding each different word once per worker.
+"""Token ids of whole columns of texts, encoding each different word only once.
 
 Encoders of the byte-pair kind never merge across the borders at which ``words`` cuts,
-so the ids of a text are the ids of its words in order. A worker process remembers the
-words it has seen, across batches and tasks.
+so the ids of a text are the ids of its words in order. An encoder remembers the words it
+has seen, across batches.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -17,7 +16,7 @@ import pyarrow as pa
 
 from tallyspark.llm import words
 
-# Different words that a worker remembers before it starts afresh, and their bytes; about 100 MB.
+# Different words that an encoder remembers before it starts afresh, and their bytes; about 100 MB.
 REMEMBERED_WORDS, REMEMBERED_BYTES = 1_200_000, 32 << 20
 # Longer words are compared one by one, shorter ones side by side.
 LONG_WORD = 256
@@ -135,10 +134,11 @@ def _grown(array: np.ndarray, size: int) -> np.ndarray:
     return np.concatenate([array, np.zeros(max(size, 2 * len(array)) - len(array), array.dtype)])
 
 
-@lru_cache(maxsize=2)
 def tokenizer_encoder(definition: str) -> WordEncoder:
-    """The encoder of a tokenizers definition (its JSON text) that drops white space
-    and folds case, kept for the life of the worker process."""
+    """A new encoder of a tokenizers definition (its JSON text) that drops white space and folds case.
+
+    Each task makes its own, so that its words don't stay in the worker during later jobs.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
