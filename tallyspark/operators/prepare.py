@@ -46,13 +46,14 @@ def nan_to_null_all(df: DataFrame) -> DataFrame:
     return df.withColumns({c: nan_to_null(c) for c in doubles}) if doubles else df
 
 
-def prepare_sales(sales: DataFrame) -> DataFrame:
+def prepare_sales(sales: DataFrame, *others: str) -> DataFrame:
     """Keep the measures and keys of each line, rename the money columns, add year and month.
 
     One row per input row, repeats kept; NaN becomes null; strings are left
-    exactly as stored.
+    exactly as stored. Columns named in ``others`` are kept as they are.
     """
     return sales.select(
+        *others,
         "date_key",
         "cust_key",
         "item",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.columns import PADDED_BLANK, date_in_months, is_blank, is_finite, money_sum, nan_to_null
@@ -78,33 +78,34 @@ def revenue_change_drivers(spark: SparkSession, root: str) -> DataFrame:
     return effects.join(classes, "item_number", "left").groupBy("item_class").agg(*[F.round(F.sum(c), 6).alias(c) for c in amounts])
 
 
-def report_coverage(spark: SparkSession, root: str) -> DataFrame:
-    """Lines and revenue per year that reach the published report, and what keeps the others out.
-
-    ``outcome`` names the first missing value that applies. Lines are summed per customer
-    before they meet the customer tables, where locations and coordinates are looked up once.
-    """
-    lines = prepared(spark, root)
+def line_fault() -> Column:
+    """What a prepared line itself lacks for the report: ``amount``, ``product`` or null."""
     absent = [F.col(c).isNull() for c in ("revenue", "cogs", "profit_amount", "sales_quantity")]
     no_discount = F.col("discount_amount").isNull() & (F.col("year") != 2017)
     no_amount = absent[0] | absent[1] | absent[2] | absent[3] | no_discount | ((F.col("revenue") == 0) & (F.col("profit_amount") == 0))
     no_product = (F.col("item") == PADDED_BLANK) | (F.col("item_class") == PADDED_BLANK)
-    fault = F.when(no_amount, "amount").when(no_product, "product")
-    partial = lines.groupBy("year", "cust_key", fault.alias("fault")).agg(F.count("*").alias("lines"), money_sum("revenue").alias("revenue"))
-    top = bf.top_customer(bf.customer_means(lines)).select("cust_key").scalar()
-    credited = F.when(F.col("year") == bf.GAP_YEAR, F.coalesce("cust_key", top)).otherwise(F.col("cust_key"))
+    return F.when(no_amount, "amount").when(no_product, "product")
 
-    customers = en.customer_dimension(tables.customers(spark, root), tables.addresses(spark, root), tables.regions(spark, root))
-    customers = customers.join(tables.divisions(spark, root), "division", "left")
-    customers = en.add_coordinates(en.add_address(customers), tables.geo_points(spark, root))
-    customers = customers.select(
-        F.col("customer_number").alias("cust_key"),
+
+def customer_gaps(customers: DataFrame, addresses: DataFrame, regions: DataFrame, divisions: DataFrame, geo: DataFrame) -> DataFrame:
+    """``customers`` with flags for what each row, its site and its site's coordinates lack for the report."""
+    located = (
+        customers.join(addresses.select("address_number", "city", "state", "country"), "address_number", "left")
+        .join(regions.select("region_code", "region_name"), "region_code", "left")
+        .join(divisions.select("division", "division_name"), "division", "left")
+    )
+    return en.add_coordinates(en.add_address(located), geo).select(
+        *customers.columns,
         (~(is_blank("customer_type") | is_blank("region_name") | is_blank("division_name"))).alias("described"),
         ((F.col("city") == PADDED_BLANK) | (F.col("state") == PADDED_BLANK)).alias("padded"),
         F.col("address").isNull().alias("unlocated"),
         (nan_to_null("lat").isNull() | nan_to_null("lon").isNull()).alias("unmapped"),
     )
-    outcome = (
+
+
+def report_outcome() -> Column:
+    """The first missing value that keeps lines out of the report, from their year, ``fault`` and customer's flags."""
+    return (
         F.when(F.col("year").isNull(), "date")
         .when(~F.coalesce("described", F.lit(False)), "customer")
         .when(F.col("fault").isNotNull(), F.col("fault"))
@@ -113,8 +114,25 @@ def report_coverage(spark: SparkSession, root: str) -> DataFrame:
         .when(F.col("unmapped"), "coordinates")
         .otherwise("reported")
     )
+
+
+def report_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and revenue per year that reach the published report, and what keeps the others out.
+
+    ``outcome`` names the first missing value that applies. Lines are summed per customer
+    before they meet the customer tables, where locations and coordinates are looked up once.
+    """
+    lines = prepared(spark, root)
+    partial = lines.groupBy("year", "cust_key", line_fault().alias("fault")).agg(
+        F.count("*").alias("lines"), money_sum("revenue").alias("revenue")
+    )
+    top = bf.top_customer(bf.customer_means(lines)).select("cust_key").scalar()
+    credited = F.when(F.col("year") == bf.GAP_YEAR, F.coalesce("cust_key", top)).otherwise(F.col("cust_key"))
+    t = tables.bind_tables(spark, root, ("customers", "addresses", "regions", "divisions", "gps"))
+    customers = customer_gaps(t["customers"], t["addresses"], t["regions"], t["divisions"], t["gps"])
+    customers = customers.withColumnRenamed("customer_number", "cust_key")
     joined = partial.withColumn("cust_key", credited).join(customers, "cust_key", "left")
-    return joined.groupBy("year", outcome.alias("outcome")).agg(
+    return joined.groupBy("year", report_outcome().alias("outcome")).agg(
         F.sum("lines").alias("lines"), F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue_total")
     )
 
@@ -154,6 +172,19 @@ FROM e LEFT JOIN c ON c.item_number = e.item_number AND c.n = 1
 GROUP BY 1
 """
 
+# The first reason that applies, over lines joined to their customer, site and coordinates.
+OUTCOME_SQL = """CASE
+  WHEN date_key IS NULL THEN 'date'
+  WHEN coalesce(customer_type, ' ') IN (' ', repeat(' ', 25)) OR coalesce(region_name, ' ') IN (' ', repeat(' ', 25))
+    OR coalesce(division_name, ' ') IN (' ', repeat(' ', 25)) THEN 'customer'
+  WHEN revenue IS NULL OR cogs IS NULL OR profit_amount IS NULL OR sales_quantity IS NULL
+    OR (discount_amount IS NULL AND year <> 2017) OR (revenue = 0 AND profit_amount = 0) THEN 'amount'
+  WHEN item = repeat(' ', 25) OR item_class = repeat(' ', 25) THEN 'product'
+  WHEN city = repeat(' ', 25) OR state = repeat(' ', 25) OR (unlocated AND year NOT BETWEEN 2017 AND 2019) THEN 'location'
+  WHEN unlocated THEN 'sampled'
+  WHEN latitude IS NULL OR longitude IS NULL OR NOT isfinite(latitude) OR NOT isfinite(longitude) THEN 'coordinates'
+  ELSE 'reported' END"""
+
 REPORT_COVERAGE_SQL = f"""
 WITH p AS (SELECT * REPLACE (CASE WHEN year = 2018 AND cust_key IS NULL
                                   THEN (SELECT cust_key FROM ({TOP_CUSTOMER_GAP_YEAR_SQL}) t) ELSE cust_key END AS cust_key)
@@ -166,16 +197,6 @@ e AS (SELECT p.*, c.customer_type, region_name, division_name, city, state, coun
       LEFT JOIN sales_regions r ON r.region_code = c.region_code
       LEFT JOIN sales_divisions d ON d.division = c.division
       LEFT JOIN g ON g.address = city || ',' || state || ',' || country AND g.n = 1)
-SELECT year, CASE
-  WHEN date_key IS NULL THEN 'date'
-  WHEN coalesce(customer_type, ' ') IN (' ', repeat(' ', 25)) OR coalesce(region_name, ' ') IN (' ', repeat(' ', 25))
-    OR coalesce(division_name, ' ') IN (' ', repeat(' ', 25)) THEN 'customer'
-  WHEN revenue IS NULL OR cogs IS NULL OR profit_amount IS NULL OR sales_quantity IS NULL
-    OR (discount_amount IS NULL AND year <> 2017) OR (revenue = 0 AND profit_amount = 0) THEN 'amount'
-  WHEN item = repeat(' ', 25) OR item_class = repeat(' ', 25) THEN 'product'
-  WHEN city = repeat(' ', 25) OR state = repeat(' ', 25) OR (unlocated AND year NOT BETWEEN 2017 AND 2019) THEN 'location'
-  WHEN unlocated THEN 'sampled'
-  WHEN latitude IS NULL OR longitude IS NULL OR NOT isfinite(latitude) OR NOT isfinite(longitude) THEN 'coordinates'
-  ELSE 'reported' END AS outcome, count(*) AS lines, coalesce(sum(revenue), 0) AS revenue_total
+SELECT year, {OUTCOME_SQL} AS outcome, count(*) AS lines, coalesce(sum(revenue), 0) AS revenue_total
 FROM e GROUP BY 1, 2
 """

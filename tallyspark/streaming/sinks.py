@@ -61,7 +61,7 @@ def stored(spark: SparkSession, data: str) -> DataFrame:
     return spark.read.schema(schema).parquet(data) if path_exists(spark, data) else spark.createDataFrame([], schema)
 
 
-def read_or_empty(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
     """The Parquet table under ``folder``, or an empty one if nothing was written yet."""
     return spark.read.schema(schema).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame([], schema)
 
