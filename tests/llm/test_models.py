@@ -55,6 +55,44 @@ def test_toxicity(corpus):
     assert scored.where("toxicity between 0 and 1").count() == documents.count()
 
 
+def _kneser_ney_gain(counts, gram):
+    """Log ratio of the last byte's chance in toxic and ordinary text; ``counts`` maps n-grams to both counts."""
+
+    def shared(seen, gram):
+        if not gram:
+            return 1 / 256
+        before = {g: len([f for f in seen if f[1:] == g]) for g in {f[1:] for f in seen} if g[:-1] == gram[:-1]}
+        lower = shared({f[1:] for f in seen}, gram[1:])
+        if not before:
+            return lower
+        discount = toxicity.DISCOUNT
+        return (max(before.get(gram, 0) - discount, 0) + discount * len(before) * lower) / sum(before.values())
+
+    def chance(kind):
+        here = {g: both for g, both in counts.items() if g[:-1] == gram[:-1]}
+        total = sum(both[kind] for both in here.values())
+        kept = {g: max(both[kind] - toxicity.DISCOUNT, 0) if sum(both) >= toxicity.RARE_BELOW else 0 for g, both in here.items()}
+        free = 1 - sum(kept.values()) / total if total else 1
+        return kept.get(gram, 0) / max(total, 1) + free * shared(set(counts), gram[1:])
+
+    return np.log(chance(1) / chance(0))
+
+
+def test_toxicity_backs_off_rare_and_unseen_ngrams(spark):
+    pick, counts = random.Random(3), {}
+    for _ in range(150):
+        gram = bytes(pick.choices(b"abc", (5, 3, 1), k=toxicity.ORDER))
+        counts[gram] = (pick.choice([0, 1, 3, 40]), pick.choice([1, 2, 9]))
+    number = {gram: int.from_bytes(gram) for gram in counts}
+    rows = spark.createDataFrame([(number[g], *both) for g, both in counts.items()], "gram long, ordinary long, toxic long")
+    model = toxicity._sorted_gains(toxicity.compare_models(rows).toArrow())
+    asked = [gram[:-1] + bytes([last]) for gram in counts for last in b"abcd"] + [b"zzzzz"]
+    gains, known = toxicity.gram_gains(model, np.array([int.from_bytes(gram) for gram in asked]))
+    assert list(known) == [sum(counts.get(gram, (0,))) >= toxicity.RARE_BELOW for gram in asked]
+    assert np.allclose(gains, [_kneser_ney_gain(counts, gram) for gram in asked], atol=1e-5)
+    assert np.any(gains[~known] != 0)
+
+
 def test_toxicity_is_found_in_every_language(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     known = spark.read.parquet(f"{folder}/labels.parquet").join(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id")
