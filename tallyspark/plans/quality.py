@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from tallyspark.functions.columns import BLANKS, MONEY, money_sum, nan_to_null
 from tallyspark.operators.enrich import gps_latest
 from tallyspark.plans.common import unique_lines
-from tallyspark.session import stage_path
+from tallyspark.session import materialize, stage_path, write_unsorted
 from tallyspark.sources import tables
 
 
@@ -148,18 +148,20 @@ def zero_revenue_lines(spark: SparkSession, root: str) -> DataFrame:
 def tag_status(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Every sales row with the first failing check, or 'valid'.
 
-    The known-customer test is a left join against the distinct customer
-    numbers, so no sales row multiplies.
+    The sales rows are joined to the distinct numbers without a customer. These are
+    few and staged first, so the rows themselves needn't be shuffled or sorted.
     """
-    known = customers.select(F.col("customer_number").alias("__known")).distinct()
-    joined = sales.join(known, sales["cust_key"] == known["__known"], "left")
+    known = customers.select(F.col("customer_number").alias("__unknown"))
+    used = sales.select(F.col("cust_key").alias("__unknown")).where(F.col("cust_key").isNotNull()).distinct()
+    unknown = materialize(used.join(known, "__unknown", "left_anti"), "unknown-customers")
+    joined = sales.join(unknown, sales["cust_key"] == unknown["__unknown"], "left")
     status = (
         F.when(F.col("date_key").isNull(), "missing_date")
         .when(F.col("sales_amount").isNull() | F.isnan("sales_amount"), "missing_amount")
-        .when(F.col("cust_key").isNotNull() & F.col("__known").isNull(), "unknown_customer")
+        .when(F.col("__unknown").isNotNull(), "unknown_customer")
         .otherwise("valid")
     )
-    return joined.withColumn("status", status).drop("__known")
+    return joined.withColumn("status", status).drop("__unknown")
 
 
 def write_validated(tagged: DataFrame, folder: str) -> tuple[str, str]:
@@ -168,6 +170,7 @@ def write_validated(tagged: DataFrame, folder: str) -> tuple[str, str]:
     One pass over the sales table feeds both tables; neither holds a row of the other.
     """
     kind = F.when(F.col("status") == "valid", "clean").otherwise("quarantine")
+    write_unsorted(tagged.sparkSession)
     tagged.withColumn("table", kind).write.mode("overwrite").partitionBy("table").parquet(folder)
     return f"{folder}/table=clean", f"{folder}/table=quarantine"
 
