@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tallyspark.session import deal_out, write_unsorted
 from tallyspark.sources import tables
 
 BATCH = "batch"
@@ -46,13 +47,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the one greatest in ``order`` (compared column by column).
 
-    A grouped ``max_by`` keeps the plan to one shuffle on the key, combined
-    map-side; rows tied on ``order`` must be identical for the result to be
-    deterministic.
+    Each task compares a bounded number of rows, as it has to sort them. Rows tied on
+    ``order`` must be identical for the result to be deterministic.
     """
     rest = [c for c in df.columns if c not in keys]
     best = F.max_by(F.struct(*rest), F.struct(*order)).alias("__best")
-    return df.groupBy(*keys).agg(best).select(*keys, "__best.*").select(*df.columns)
+    return deal_out(df, *keys).groupBy(*keys).agg(best).select(*keys, "__best.*").select(*df.columns)
 
 
 def stored(spark: SparkSession, data: str) -> DataFrame:

@@ -26,6 +26,13 @@ def sales(spark, count):
     return spark.range(count).select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in tables.SALES_SCHEMA])
 
 
+def test_tasks_grow_in_number_and_not_in_size(spark):
+    rows = deal_out(spark.range(10_000).withColumn("key", F.col("id") % 5_000), "key", most=100)
+    sizes = rows.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("rows"), F.collect_set("key").alias("keys")).collect()
+    assert len(sizes) > 90 and max(r.rows for r in sizes) < 200
+    assert sum(len(r["keys"]) for r in sizes) == 5_000
+
+
 def test_checked_rows_stay_where_they_are_however_many_customers(spark):
     customers = spark.range(2, 200_000).withColumnRenamed("id", "customer_number")
     usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
@@ -37,3 +44,9 @@ def test_checked_rows_stay_where_they_are_however_many_customers(spark):
         assert tagged.count() == 100
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
+def test_versions_are_sorted_only_after_they_are_dealt_out(spark):
+    found = sinks.latest_per_key(sales(spark, 700), jobs.LINE_KEY, jobs.ROW_KEY)
+    assert "Sort" not in plan(found).split("Exchange")[-1]
+    assert {r.row_no for r in found.collect()} == set(range(630, 700))
