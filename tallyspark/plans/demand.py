@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.columns import is_blank, month_start
 from tallyspark.plans.common import dated_lines
-from tallyspark.session import materialize
+from tallyspark.session import deal_out, materialize
 from tallyspark.sources import tables
 
 # Years whose sales are recorded in every month; 2018 lacks April to December.
@@ -25,11 +25,12 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """Every pair of products on a common order: how often, and how much more than by chance.
 
     Repeated lines of an order count once and returns don't count. One shuffle brings the
-    lines of an order together for both removing repeats and pairing.
+    lines of an order together for both removing repeats and pairing; a task gets a bounded
+    number of lines, as it holds all their pairs.
     """
     bought = F.col("order_number").isNotNull() & ~is_blank("item_number") & (F.coalesce("sales_quantity", F.lit(0)) >= 0)
     lines = tables.sales(spark, root).where(bought).select("order_number", "item_number")
-    baskets = lines.repartition("order_number").distinct()
+    baskets = deal_out(lines, "order_number").distinct()
     orders = baskets.agg(F.count_distinct("order_number")).scalar()
     first, second = (baskets.withColumnRenamed("item_number", name) for name in ("item_a", "item_b"))
     pairs = first.join(second, "order_number").where("item_a < item_b")

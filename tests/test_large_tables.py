@@ -50,3 +50,16 @@ def test_versions_are_sorted_only_after_they_are_dealt_out(spark):
     found = sinks.latest_per_key(sales(spark, 700), jobs.LINE_KEY, jobs.ROW_KEY)
     assert "Sort" not in plan(found).split("Exchange")[-1]
     assert {r.row_no for r in found.collect()} == set(range(630, 700))
+
+
+def test_lines_of_an_order_meet_in_bounded_tasks(spark, tmp_path, monkeypatch):
+    asked = []
+    monkeypatch.setattr(demand, "deal_out", lambda rows, *keys: asked.append(keys) or deal_out(rows, *keys, most=10))
+    sales(spark, 300).write.parquet(f"{tmp_path}/salesdata.parquet")
+    pairs = demand.products_bought_together(spark, str(tmp_path))
+    assert asked == [("order_number",)]
+    orders = {}
+    for k in range(300):
+        orders.setdefault(k % 70, set()).add(f"item {k % 9}")
+    together = {(a, b) for items in orders.values() for a in items for b in items if a < b}
+    assert {(r.item_a, r.item_b) for r in pairs.collect()} == together
