@@ -124,10 +124,11 @@ def append_unseen(
             batch.write.mode("overwrite").parquet(folder)
         else:
             incoming = batch.withColumn(MONTH, extract_month())
-            months = [r[0] for r in incoming.select(MONTH).distinct().collect()]  # one per calendar month at most
-            earlier = stored(spark, data).where((F.col(BATCH) < batch_id) & F.col(MONTH).isin(months))
-            unseen = incoming.dropDuplicates(list(keys)).join(earlier.select(*keys), list(keys), "left_anti")
-            unseen.hint("rebalance", MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(folder)
+            months = dict(map(tuple, incoming.groupBy(MONTH).count().collect()))  # one per calendar month at most
+            earlier = stored(spark, data).where((F.col(BATCH) < batch_id) & F.col(MONTH).isin(list(months)))
+            unseen = deal_out(incoming, *keys, count=sum(months.values())).dropDuplicates(list(keys)).join(earlier.select(*keys), list(keys), "left_anti")
+            write_unsorted(spark)
+            unseen.write.mode("overwrite").partitionBy(MONTH).parquet(folder)
         if on_new is not None:
             on_new(stored(spark, data).where(F.col(BATCH) == batch_id).drop(BATCH), batch_id)
 

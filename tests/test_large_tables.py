@@ -52,6 +52,18 @@ def test_versions_are_sorted_only_after_they_are_dealt_out(spark):
     assert {r.row_no for r in found.collect()} == set(range(630, 700))
 
 
+def test_new_rows_are_shuffled_once(spark, tmp_path):
+    rows, group = sales(spark, 500).union(sales(spark, 20)), f"append-{uuid.uuid4()}"
+    spark.sparkContext.setJobGroup(group, "append")
+    try:
+        sinks.append_unseen(f"{tmp_path}/rows", jobs.ROW_KEY)(rows, 0)
+        tracker = spark.sparkContext.statusTracker()
+        assert max(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group)) <= 2
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sinks.stored(spark, f"{tmp_path}/rows").count() == 500
+
+
 def test_lines_of_an_order_meet_in_bounded_tasks(spark, tmp_path, monkeypatch):
     asked = []
     monkeypatch.setattr(demand, "deal_out", lambda rows, *keys: asked.append(keys) or deal_out(rows, *keys, most=10))
@@ -63,3 +75,10 @@ def test_lines_of_an_order_meet_in_bounded_tasks(spark, tmp_path, monkeypatch):
         orders.setdefault(k % 70, set()).add(f"item {k % 9}")
     together = {(a, b) for items in orders.values() for a in items for b in items if a < b}
     assert {(r.item_a, r.item_b) for r in pairs.collect()} == together
+
+
+def test_final_suggestions_rank_products_for_the_chosen_taste_only(spark, monkeypatch):
+    asked, likely = [], suggestions.likely_products
+    monkeypatch.setattr(suggestions, "likely_products", lambda pairs, count, weights: asked.append(len(weights)) or likely(pairs, count, weights))
+    suggestions.suggest_products(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    assert asked == [len(suggestions.TASTE_WEIGHTS)] * 2 + [1]
