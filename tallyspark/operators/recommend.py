@@ -100,7 +100,11 @@ def _best(asked: pd.DataFrame, offered: pd.DataFrame, count: int, weights: Seque
         for weight in weights:
             score = weight * liking + popular
             score[row[here], place[here]] = -np.inf
-            best = np.argsort(-score, axis=1, kind="stable")[:, :kept]
-            value = np.take_along_axis(score, best, axis=1).ravel()
-            columns = {"customer": np.repeat(some["customer"].to_numpy(), kept), "weight": weight, "product": ids[best].ravel(), "score": value}
-            yield pd.DataFrame(columns)[value > -np.inf]
+            # Only what reaches the last place is sorted, not every product.
+            least = np.partition(score, len(ids) - kept, axis=1)[:, [len(ids) - kept]]
+            who, what = np.nonzero((score >= least) & (score > -np.inf))
+            value = score[who, what]
+            order = np.lexsort((what, -value, who))
+            rank = np.arange(len(who)) - np.searchsorted(who, who)
+            best = order[rank < kept]
+            yield pd.DataFrame({"customer": some["customer"].to_numpy()[who[best]], "weight": weight, "product": ids[what[best]], "score": value[best]})

@@ -41,8 +41,10 @@ def suggest_products(spark: SparkSession, root: str) -> DataFrame:
         earlier = purchases.pairs.where(F.col("first_day") < F.lit(as_of))
         if earlier.isEmpty():
             continue
-        found = materialize(likely_products(earlier, SUGGESTIONS, TASTE_WEIGHTS), "suggestions")
         weight = best_weight(tried, purchases, last, as_of) if tried is not None else TASTE_WEIGHTS[0]
+        # The other weights are only tried for the choice at the next date.
+        weights = TASTE_WEIGHTS if as_of != AS_OF[-1] else (weight,)
+        found = materialize(likely_products(earlier, SUGGESTIONS, weights), "suggestions")
         if as_of in AS_OF:
             chosen.append(found.where(F.col("weight") == weight).withColumn("as_of", F.lit(as_of)))
         last, tried = as_of, found
