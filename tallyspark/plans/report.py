@@ -156,16 +156,18 @@ def report_monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
 def compare_reports(refreshed: DataFrame, batch: DataFrame) -> DataFrame:
     """Per month, the rows of both reports and those without an equal partner in the other.
 
-    Rows are equal when all columns are, numbers to 6 decimals; each pairs at most once.
+    Rows are equal when all columns are, numbers to 6 decimals; each pairs at most once. Two
+    64-bit hashes of all columns stand for a row, so that whole rows needn't be shuffled.
     """
     def counted(report: DataFrame, side: str) -> DataFrame:
         kinds = dict(report.dtypes)
-        columns = [F.round(F.col(f"`{c}`"), 6).alias(c) if kinds[c] == "double" else F.col(f"`{c}`") for c in report.columns]
-        other = "batch" if side == "refreshed" else "refreshed"
-        return report.select(*columns, F.lit(1).alias(side), F.lit(0).alias(other))
+        values = [F.round(F.col(f"`{c}`"), 6) if kinds[c] == "double" else F.col(f"`{c}`") for c in batch.columns]
+        values += [v.isNull() for v in values]  # hashes skip nulls, wherever they are
+        hashes = [F.xxhash64(F.lit(seed), *values).alias(f"hash_{seed}") for seed in (1, 2)]
+        return report.select("Datekey", *hashes, *[F.lit(int(side == s)).alias(s) for s in ("refreshed", "batch")])
 
     both = counted(refreshed, "refreshed").unionByName(counted(batch, "batch"))
-    rows = both.groupBy(*[F.col(f"`{c}`") for c in batch.columns]).agg(F.sum("refreshed").alias("r"), F.sum("batch").alias("b"))
+    rows = both.groupBy("Datekey", "hash_1", "hash_2").agg(F.sum("refreshed").alias("r"), F.sum("batch").alias("b"))
     return rows.groupBy(F.col("Datekey").alias("datekey")).agg(
         F.sum("r").alias("refreshed_rows"),
         F.sum("b").alias("batch_rows"),

@@ -5,12 +5,13 @@ All rows are made up for the tests.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
 from pyspark.sql import functions as F
 
-from tallyspark.plans import demand, quality, suggestions
+from tallyspark.plans import demand, quality, report, suggestions
 from tallyspark.session import deal_out
 from tallyspark.sources import tables
 from tallyspark.streaming import jobs, sinks
@@ -82,3 +83,14 @@ def test_final_suggestions_rank_products_for_the_chosen_taste_only(spark, monkey
     monkeypatch.setattr(suggestions, "likely_products", lambda pairs, count, weights: asked.append(len(weights)) or likely(pairs, count, weights))
     suggestions.suggest_products(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert asked == [len(suggestions.TASTE_WEIGHTS)] * 2 + [1]
+
+
+def test_reports_are_compared_without_shuffling_whole_rows(spark):
+    columns = "Datekey date, City string, State string, lat double"
+    day = dt.date(2017, 1, 1)
+    one = [(day, "A", None, 0.0), (day, "A", "B", 1.0000001), (day, "C", "D", 2.0), (day, "C", "D", 2.0)]
+    other = [(day, None, "A", 0.0), (day, "A", "B", 1.0), (day, "C", "D", 2.0), (day, "C", "D", 2.001)]
+    found = report.compare_reports(spark.createDataFrame(one, columns), spark.createDataFrame(other, columns))
+    assert [tuple(r) for r in found.collect()] == [(day, 4, 4, 2, 2)]
+    dealt_by = [line for line in plan(found).splitlines() if "hashpartitioning" in line]
+    assert dealt_by and not any("City" in line for line in dealt_by)
