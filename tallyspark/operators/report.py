@@ -169,7 +169,7 @@ def sales_report(
     opts = opts or ReportOptions()
     wide = wide_lines(sales, customers, addresses, regions, divisions, opts)
     if opts.stage:
-        wide = materialize(wide, "report-wide")
+        wide = materialize(wide, "report-wide", compression="zstd")
     return finish(impute_lines(wide, opts), geo, opts)
 
 

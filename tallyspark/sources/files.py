@@ -123,16 +123,17 @@ def ingest(
     return spark.read.schema(schema).parquet(target)
 
 
-def write_csv(df: DataFrame, path: str, file_format: str = "csv", single_file: bool = False) -> str:
+def write_csv(df: DataFrame, path: str, file_format: str = "csv", single_file: bool = False, compression: str | None = None) -> str:
     """Write ``df`` as CSV with a header row to ``path``, replacing what was there.
 
     The format is checked before any job starts. By default each task writes
     its own part file; ``single_file`` funnels the rows through one task,
-    which is only sensible for small outputs.
+    which is only sensible for small outputs. ``compression`` (``gzip``, say) packs each
+    file; Spark reads packed files like plain ones.
     """
     check_format(file_format)
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path, compression=compression)
     return path
 
 
@@ -152,10 +153,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     ])
 
 
-def publish(df: DataFrame, target: str, key: str, file_format: str = "csv", single_file: bool = False) -> str:
+def publish(
+    df: DataFrame, target: str, key: str, file_format: str = "csv", single_file: bool = False, compression: str | None = None
+) -> str:
     """Write the report to ``<target>/<key>.<format>``, replacing the previous run's output."""
     fmt = check_format(file_format)
-    return write_csv(df, f"{target.rstrip('/')}/{key}.{fmt}", fmt, single_file)
+    return write_csv(df, f"{target.rstrip('/')}/{key}.{fmt}", fmt, single_file, compression)
 
 
 def register(spark: SparkSession, name: str, path: str, file_format: str = "csv") -> DataFrame:

@@ -239,7 +239,7 @@ def stream_report_refresh(
     per call however many micro-batches arrived, and only when the history
     holds a batch newer than the newest complete version; a stop before or
     during it leaves the previous version readable, and the next call
-    rebuilds.
+    rebuilds. Versions are gzipped CSV files.
     """
     history = f"{target}/history"
     versions = f"{target}/report"
@@ -254,7 +254,7 @@ def stream_report_refresh(
             report = rp.sales_report(
                 sales, dims["customers"], dims["addresses"], dims["regions"], dims["divisions"], dims["gps"]
             )
-            files.publish(report, f"{versions}/{sinks.BATCH}={newest}", key)
+            files.publish(report, f"{versions}/{sinks.BATCH}={newest}", key, compression="gzip")
     return latest_report(spark, versions, key)
 
 

@@ -121,7 +121,7 @@ def append_unseen(
         spark = batch.sparkSession
         folder = f"{data}/{BATCH}={batch_id}"
         if keys is None:
-            batch.write.mode("overwrite").parquet(folder)
+            batch.write.mode("overwrite").parquet(folder, compression="zstd")
         else:
             incoming = batch.withColumn(MONTH, extract_month())
             months = dict(map(tuple, incoming.groupBy(MONTH).count().collect()))  # one per calendar month at most

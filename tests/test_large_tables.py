@@ -94,3 +94,11 @@ def test_reports_are_compared_without_shuffling_whole_rows(spark):
     assert [tuple(r) for r in found.collect()] == [(day, 4, 4, 2, 2)]
     dealt_by = [line for line in plan(found).splitlines() if "hashpartitioning" in line]
     assert dealt_by and not any("City" in line for line in dealt_by)
+
+
+def test_refreshed_report_and_its_history_are_stored_packed(spark, tmp_path):
+    dims = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    tables.sales(spark, dims).write.parquet(f"{tmp_path}/landing/all")
+    jobs.stream_report_refresh(spark, f"{tmp_path}/landing", dims, f"{tmp_path}/target")
+    stored = [name for _, _, names in os.walk(f"{tmp_path}/target") for name in names if name.startswith("part-")]
+    assert {name.split(".", 1)[1] for name in stored} == {"csv.gz", "zstd.parquet"}
